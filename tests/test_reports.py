@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from logweave.plans import geo
+from logweave.plans import geo, kpi, mobility
 
 CASES = [
     ("requests_by_province", geo.requests_by_province, geo.REQUESTS_BY_PROVINCE_SQL),
@@ -18,6 +18,28 @@ CASES = [
     ("validate_ip_rules", geo.validate_ip_rules, geo.VALIDATE_IP_RULES_SQL),
     ("ip_province_lookup", geo.ip_province_lookup, geo.IP_PROVINCE_LOOKUP_SQL),
     ("lookup_outcomes", geo.lookup_outcomes, geo.LOOKUP_OUTCOMES_SQL),
+    ("parse_game_log", kpi.parse_game_log_table, kpi.PARSE_GAME_LOG_SQL),
+    ("daily_new_users", kpi.daily_new_users, kpi.DAILY_NEW_USERS_SQL),
+    ("daily_active_users", kpi.daily_active_users, kpi.DAILY_ACTIVE_USERS_SQL),
+    ("next_day_retention", kpi.next_day_retention, kpi.NEXT_DAY_RETENTION_SQL),
+    ("daily_game_kpis", kpi.daily_game_kpis, kpi.DAILY_GAME_KPIS_SQL),
+    ("day_n_retention", kpi.day_n_retention, kpi.DAY_N_RETENTION_SQL),
+    ("events_per_code_per_day", kpi.events_per_code_per_day, kpi.EVENTS_PER_CODE_PER_DAY_SQL),
+    ("rolling_7day_active_users", kpi.rolling_7day_active_users,
+     kpi.ROLLING_7DAY_ACTIVE_USERS_SQL),
+    ("player_first_seen", kpi.player_first_seen, kpi.PLAYER_FIRST_SEEN_SQL),
+    ("top_dwell_stations", mobility.top_dwell_stations, mobility.TOP_DWELL_STATIONS_SQL),
+    ("top_dwell_stations_packed", mobility.top_dwell_stations_packed,
+     mobility.TOP_DWELL_STATIONS_PACKED_SQL),
+    ("parse_station_log", mobility.parse_station_log_table, mobility.PARSE_STATION_LOG_SQL),
+    ("load_stations", mobility.load_stations, mobility.LOAD_STATIONS_SQL),
+    ("dwell_per_phone_station", mobility.dwell_per_phone_station,
+     mobility.DWELL_PER_PHONE_STATION_SQL),
+    ("unbalanced_station_pairs", mobility.unbalanced_station_pairs,
+     mobility.UNBALANCED_STATION_PAIRS_SQL),
+    ("phone_station_lists", mobility.phone_station_lists, mobility.PHONE_STATION_LISTS_SQL),
+    ("station_usage", mobility.station_usage, mobility.STATION_USAGE_SQL),
+    ("unknown_station_rows", mobility.unknown_station_rows, mobility.UNKNOWN_STATION_ROWS_SQL),
 ]
 
 
