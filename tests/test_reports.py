@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from logweave.plans import geo, kpi, mobility
+from logweave.plans import geo, kpi, mobility, web
 
 CASES = [
     ("requests_by_province", geo.requests_by_province, geo.REQUESTS_BY_PROVINCE_SQL),
@@ -40,6 +40,14 @@ CASES = [
     ("phone_station_lists", mobility.phone_station_lists, mobility.PHONE_STATION_LISTS_SQL),
     ("station_usage", mobility.station_usage, mobility.STATION_USAGE_SQL),
     ("unknown_station_rows", mobility.unknown_station_rows, mobility.UNKNOWN_STATION_ROWS_SQL),
+    ("parse_url_log", web.parse_url_log_table, web.PARSE_URL_LOG_SQL),
+    ("top_urls_per_host", web.top_urls_per_host, web.TOP_URLS_PER_HOST_SQL),
+    ("top_urls_per_prefix", web.top_urls_per_prefix, web.TOP_URLS_PER_PREFIX_SQL),
+    ("top_urls_host_folders", web.top_urls_host_folders, web.TOP_URLS_PER_HOST_SQL),
+    ("url_visits_per_host", web.url_visits_per_host, web.URL_VISITS_PER_HOST_SQL),
+    ("top_urls_overall", web.top_urls_overall, web.TOP_URLS_OVERALL_SQL),
+    ("host_url_lists", web.host_url_lists, web.HOST_URL_LISTS_SQL),
+    ("daily_host_visits", web.daily_host_visits, web.DAILY_HOST_VISITS_SQL),
 ]
 
 
