@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from logweave.plans import geo, kpi, mobility, web
+from logweave.plans import geo, kpi, mobility, web, words
 
 CASES = [
     ("requests_by_province", geo.requests_by_province, geo.REQUESTS_BY_PROVINCE_SQL),
@@ -48,6 +48,7 @@ CASES = [
     ("top_urls_overall", web.top_urls_overall, web.TOP_URLS_OVERALL_SQL),
     ("host_url_lists", web.host_url_lists, web.HOST_URL_LISTS_SQL),
     ("daily_host_visits", web.daily_host_visits, web.DAILY_HOST_VISITS_SQL),
+    ("decode_messages", words.decode_messages, words.DECODE_MESSAGES_SQL),
 ]
 
 
