@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from logweave.plans import geo, kpi, mobility, web, words
+from logweave.plans import geo, kpi, mobility, people, search, web, words
 
 CASES = [
     ("requests_by_province", geo.requests_by_province, geo.REQUESTS_BY_PROVINCE_SQL),
@@ -49,6 +49,14 @@ CASES = [
     ("host_url_lists", web.host_url_lists, web.HOST_URL_LISTS_SQL),
     ("daily_host_visits", web.daily_host_visits, web.DAILY_HOST_VISITS_SQL),
     ("decode_messages", words.decode_messages, words.DECODE_MESSAGES_SQL),
+    ("score_leaderboard", people.score_leaderboard, people.SCORE_LEADERBOARD_SQL),
+    ("oldest_people_reflected", people.oldest_people_reflected, people.OLDEST_PEOPLE_SQL),
+    ("oldest_people_declared", people.oldest_people_declared, people.OLDEST_PEOPLE_SQL),
+    ("load_people_table", people.load_people_table, people.LOAD_PEOPLE_TABLE_SQL),
+    ("search_events_by_type", search.search_events_by_type, search.SEARCH_EVENTS_BY_TYPE_SQL),
+    ("count_docs_by_event_type", search.count_docs_by_event_type,
+     search.COUNT_DOCS_BY_EVENT_TYPE_SQL),
+    ("load_index_docs", search.load_index_docs, search.LOAD_INDEX_DOCS_SQL),
 ]
 
 
