@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from logweave.plans import geo, kpi, mobility, people, search, web, words
+from logweave.plans import game_stream, geo, kpi, mobility, people, search, web, words
 
 CASES = [
     ("requests_by_province", geo.requests_by_province, geo.REQUESTS_BY_PROVINCE_SQL),
@@ -57,6 +57,14 @@ CASES = [
     ("count_docs_by_event_type", search.count_docs_by_event_type,
      search.COUNT_DOCS_BY_EVENT_TYPE_SQL),
     ("load_index_docs", search.load_index_docs, search.LOAD_INDEX_DOCS_SQL),
+    ("parse_game_stream", game_stream.parse_game_stream, game_stream.PARSE_GAME_STREAM_SQL),
+    ("dedupe_game_stream", game_stream.dedupe_game_stream, game_stream.DEDUPE_GAME_STREAM_SQL),
+    ("late_arrival_report", game_stream.late_arrival_report,
+     game_stream.LATE_ARRIVAL_REPORT_SQL),
+    ("daily_item_use", game_stream.daily_item_use, game_stream.DAILY_ITEM_USE_SQL),
+    ("detect_item_bursts", game_stream.detect_item_bursts, game_stream.DETECT_ITEM_BURSTS_SQL),
+    ("burst_alert_keys", game_stream.burst_alert_keys, game_stream.BURST_ALERT_KEYS_SQL),
+    ("burst_offenders", game_stream.burst_offenders, game_stream.BURST_OFFENDERS_SQL),
 ]
 
 
