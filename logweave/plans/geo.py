@@ -368,3 +368,17 @@ o AS (SELECT CASE WHEN k < 2 THEN 'short' WHEN ip_num IS NULL THEN 'invalid_ip'
                   THEN 'matched' ELSE 'no_rule' END AS outcome FROM n)
 SELECT outcome, count(*)::BIGINT AS n FROM o GROUP BY outcome
 """
+
+PARSE_ACCESS_LOG_SQL = f"""
+WITH l AS (SELECT string_split(line, chr(124)) AS f FROM access_lines)
+SELECT CASE WHEN regexp_matches(f[1], '^[0-9]{{20}}')
+            THEN try_strptime(substr(f[1], 1, 14), '%Y%m%d%H%M%S')
+                 + to_microseconds(CAST(substr(f[1], 15, 6) AS BIGINT)) END AS requested_at,
+       f[2] AS ip, {ipv4_number_sql('f[2]')} AS ip_num, f[3] AS host, f[4] AS path,
+       CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END
+           AS status,
+       CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS BIGINT) END
+           AS bytes,
+       f[7] AS agent, f[8] AS referer
+FROM l WHERE len(f) >= 8
+"""

@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same
 from logweave.plans import game_stream, geo, kpi, mobility, people, search, web, words
+from logweave.streaming import game_events, provinces
 
 CASES = [
     ("requests_by_province", geo.requests_by_province, geo.REQUESTS_BY_PROVINCE_SQL),
@@ -65,6 +66,11 @@ CASES = [
     ("detect_item_bursts", game_stream.detect_item_bursts, game_stream.DETECT_ITEM_BURSTS_SQL),
     ("burst_alert_keys", game_stream.burst_alert_keys, game_stream.BURST_ALERT_KEYS_SQL),
     ("burst_offenders", game_stream.burst_offenders, game_stream.BURST_OFFENDERS_SQL),
+    ("parse_access_log", geo.parse_access_log_table, geo.PARSE_ACCESS_LOG_SQL),
+    ("stream_requests_by_province", provinces.stream_requests_by_province,
+     geo.REQUESTS_BY_PROVINCE_SQL),
+    ("running_event_code_counts", game_events.running_event_code_counts,
+     game_events.RUNNING_EVENT_CODE_COUNTS_SQL),
 ]
 
 
