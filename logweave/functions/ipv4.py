@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from .fields import col_of
 
-# Four dot-separated groups of 1 to 3 ASCII digits (leading zeros allowed).
-DOTTED_QUAD_RE = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
+# Four dot-separated groups of 1 to 3 ASCII digits, each 0-255 (leading zeros
+# allowed): a group is 250-255, 200-249, or up to three digits starting 0 or 1.
+_OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+DOTTED_QUAD_RE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 MAX_IPV4 = 4294967295
 
@@ -17,17 +19,13 @@ def ipv4_number(ip: Column | str) -> Column:
     """``a*2^24 + b*2^16 + c*2^8 + d`` for a valid dotted address, else NULL.
 
     Valid means exactly four groups of 1-3 ASCII digits, each 0-255; blanks,
-    signs, words, three or five groups and octets above 255 give NULL.
+    signs, words, three or five groups and octets above 255 give NULL.  One
+    regular expression validates, one split and fold computes the number.
     """
     text = col_of(ip)
-    parts = F.split(text, r"\.", -1)
-    octets = [F.get(parts, F.lit(i)).cast("long") for i in range(4)]
-    in_range = octets[0] <= 255
-    for o in octets[1:]:
-        in_range = in_range & (o <= 255)
-    number = (F.shiftleft(octets[0], 24) + F.shiftleft(octets[1], 16)
-              + F.shiftleft(octets[2], 8) + octets[3])
-    return F.when(text.rlike(DOTTED_QUAD_RE) & in_range, number)
+    number = F.aggregate(F.split(text, r"\.", -1), F.lit(0).cast("long"),
+                         lambda acc, octet: acc * 256 + octet.cast("long"))
+    return F.when(text.rlike(DOTTED_QUAD_RE), number)
 
 
 def ipv4_text(number: Column | str) -> Column:

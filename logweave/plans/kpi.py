@@ -12,7 +12,7 @@ so a user with a huge number of lines never reaches a join as a hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import (field, field_count, int_or_null, localized_time,
@@ -82,19 +82,28 @@ def per_user_day(events: DataFrame) -> DataFrame:
         F.max(_active()).alias("active"))
 
 
+def _login_on_later_day(lag_days: int) -> Column:
+    """Whether the same user logged in exactly ``lag_days`` after this row's day.
+
+    Rows are one per (user, day); a range frame on the day number looks at
+    the user's row ``lag_days`` later, if any.  The window is partitioned by
+    user, so a user's rows (at most one per calendar day) meet in one task
+    without any self-join.
+    """
+    w = (Window.partitionBy("user_name").orderBy(F.unix_date("day"))
+         .rangeBetween(lag_days, lag_days))
+    return F.coalesce(F.max(F.col("logged_in").cast("int")).over(w), F.lit(0)) == 1
+
+
 def daily_kpis(events: DataFrame, lag_days: int = 1) -> DataFrame:
     """``(day, new_users, active_users, retained, retention_rate)`` in one pass.
 
     ``retained`` counts the day's register lines whose user has a login on the
-    day ``lag_days`` later.  Everything comes from the single (user, day)
-    aggregate, joined once to itself shifted by the lag.
+    day ``lag_days`` later.  Everything comes from one (user, day) aggregate
+    of one scan.
     """
-    ud = per_user_day(events)
-    returns = (ud.where("logged_in")
-               .select("user_name", F.date_sub("day", lag_days).alias("day"),
-                       F.lit(True).alias("returned")))
-    joined = ud.join(returns, ["day", "user_name"], "left")
-    out = joined.groupBy("day").agg(
+    ud = per_user_day(events).withColumn("returned", _login_on_later_day(lag_days))
+    out = ud.groupBy("day").agg(
         F.sum("registers").cast("long").alias("new_users"),
         F.count(F.when(F.col("active"), 1)).alias("active_users"),
         F.sum(F.when(F.col("returned"), F.col("registers")).otherwise(0))
@@ -107,24 +116,24 @@ def daily_kpis(events: DataFrame, lag_days: int = 1) -> DataFrame:
 def retention_curve(events: DataFrame, max_lag: int = 7) -> DataFrame:
     """``(day, lag, new_users, retained, retention_rate)`` for lags 1..max_lag.
 
-    Register counts per (user, day) are expanded to one row per lag, a bounded
-    ``max_lag``-fold expansion, then equi-joined to the distinct login days.
+    One (user, day) aggregate; for every lag a range-frame window tells
+    whether the user logged in that many days later.  Days that have register
+    lines get a row for every lag, 0 retained when nobody returned.
     """
-    regs = (events.where(_is(REGISTER)).groupBy("day", "user_name")
-            .agg(F.count(F.lit(1)).alias("r")))
-    logins = events.where(_is(LOGIN)).select(
-        "user_name", F.col("day").alias("login_day")).distinct()
-    expanded = regs.withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(max_lag))))
-    expanded = expanded.withColumn("login_day", F.date_add("day", F.col("lag")))
-    hits = expanded.join(logins, ["user_name", "login_day"], "left_semi") \
-        .groupBy("day", "lag").agg(F.sum("r").alias("retained"))
-    new_users = regs.groupBy("day").agg(F.sum("r").alias("new_users"))
-    grid = new_users.withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(max_lag))))
-    out = grid.join(hits, ["day", "lag"], "left").select(
-        "day", F.col("lag").cast("int").alias("lag"),
-        F.col("new_users").cast("long").alias("new_users"),
-        F.coalesce(F.col("retained"), F.lit(0)).cast("long").alias("retained"))
-    return out.withColumn("retention_rate", F.col("retained") / F.col("new_users"))
+    ud = per_user_day(events)
+    flags = [_login_on_later_day(k).alias(f"back_{k}") for k in range(1, max_lag + 1)]
+    marked = ud.select("day", "registers", *flags)
+    sums = [F.sum(F.when(F.col(f"back_{k}"), F.col("registers")).otherwise(0))
+            .alias(f"r_{k}") for k in range(1, max_lag + 1)]
+    per_day = marked.groupBy("day").agg(F.sum("registers").alias("new_users"), *sums) \
+        .where(F.col("new_users") > 0)
+    lags = F.array(*[F.struct(F.lit(k).alias("lag"), F.col(f"r_{k}").alias("retained"))
+                     for k in range(1, max_lag + 1)])
+    out = per_day.select("day", F.col("new_users").cast("long").alias("new_users"),
+                         F.explode(lags).alias("x"))
+    return out.select("day", F.col("x.lag").cast("int").alias("lag"), "new_users",
+                      F.col("x.retained").cast("long").alias("retained"),
+                      (F.col("x.retained") / F.col("new_users")).alias("retention_rate"))
 
 
 def count_events_per_code_per_day(events: DataFrame) -> DataFrame:
