@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import field, field_count, packed_time, split_fields, url_host, utc_day
 from ..operators.ranking import top_k, top_n_per_group
 from ..operators.sketches import approx_distinct
+from ..sinks.files import write_text_per_key
 from ..sources.tables import read_table
 
 # Site prefixes of the prefix report: textual, case-sensitive, scheme included.
@@ -114,15 +115,9 @@ def estimate_distinct_urls_per_host(lines: DataFrame, line_col: str = "line") ->
 
 
 def write_host_folders(ranked: DataFrame, path: str) -> None:
-    """Write ``url<TAB>n<TAB>rank`` lines, one folder per host, in rank order.
-
-    Rows are clustered by host and sorted by rank inside each task, which also
-    satisfies the writer's required ordering, so no extra sort runs.
-    """
-    lines = ranked.select("host", "rank", F.concat_ws(
-        "\t", "url", F.col("n").cast("string"), F.col("rank").cast("string")).alias("value"))
-    (lines.repartition("host").sortWithinPartitions("host", "rank")
-     .drop("rank").write.mode("errorifexists").partitionBy("host").text(path))
+    """Write ``url<TAB>n<TAB>rank`` lines, one folder per host, in rank order."""
+    value = F.concat_ws("\t", "url", F.col("n").cast("string"), F.col("rank").cast("string"))
+    write_text_per_key(ranked, "host", ["rank"], value, path)
 
 
 # Jobs over a folder of tables.

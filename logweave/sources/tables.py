@@ -36,3 +36,29 @@ def read_delimited_rows(spark: SparkSession, path: str, columns: list[str],
     parts = split_fields("line", delimiter)
     return lines.select(*[field(parts, i).alias(c) for i, c in enumerate(columns)]) \
         .where(F.col(columns[0]).isNotNull())
+
+
+# Fields of the pipe-separated IPv4 rule file, by position:
+# start_ip|end_ip|start_num|end_num|continent|country|province|city|district|isp|area_code
+RULE_FILE_FIELDS = {"start_ip": 0, "end_ip": 1, "start_num": 2, "end_num": 3,
+                    "continent": 4, "country": 5, "province": 6, "city": 7,
+                    "isp": 9, "area_code": 10}
+
+
+def read_ip_rule_file(spark: SparkSession, path: str) -> DataFrame:
+    """The pipe-separated IPv4 rule file as the columns of the rule table.
+
+    ``start_num`` and ``end_num`` are read as bigint (NULL when not a
+    number); lines without the four range fields are dropped.
+    """
+    from ..functions.fields import field, field_count, int_or_null, split_fields
+    from pyspark.sql import functions as F
+    f = read_lines(spark, path).select(split_fields("line", "|").alias("f"))
+    cols = []
+    for name, i in RULE_FILE_FIELDS.items():
+        c = field("f", i)
+        if name in ("start_num", "end_num"):
+            c = int_or_null(c, "bigint")
+        cols.append(c.alias(name))
+    return f.where(field_count("f") >= 4).select(*cols) \
+        .where(F.col("start_num").isNotNull() & F.col("end_num").isNotNull())
