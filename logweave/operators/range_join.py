@@ -57,33 +57,51 @@ def exploded_row_count(rules: DataFrame, lo: str, hi: str,
     return int(total["n"])
 
 
+def _flag_overlaps(rules: DataFrame, lo: str, hi: str, keys: list[str],
+                   bucket_bits: int) -> DataFrame:
+    """Exploded ranges with ``_overlap``: True when another range shares an address."""
+    exploded = explode_buckets(rules.select(*dict.fromkeys(keys + [lo, hi])), lo, hi,
+                               bucket_bits)
+    order = [F.col("_lo"), F.col("_hi")] + [F.col(k) for k in keys]
+    w = Window.partitionBy("_bucket").orderBy(*order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    overlap = ((F.max("_hi").over(before) >= F.col("_lo"))
+               | (F.lead("_lo").over(w) <= F.col("_hi")))
+    return exploded.withColumn("_overlap", F.coalesce(overlap, F.lit(False)))
+
+
 def overlapping_ranges(rules: DataFrame, lo: str, hi: str, keys: list[str],
                        bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
     """Ranges sharing at least one address with another range (both are listed).
 
     Returns the distinct ``keys`` plus ``lo`` and ``hi`` of every such range.
     """
-    exploded = explode_buckets(rules.select(*dict.fromkeys(keys + [lo, hi])), lo, hi,
-                               bucket_bits)
-    order = [F.col("_lo"), F.col("_hi")] + [F.col(k) for k in keys]
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = (exploded
-               .withColumn("_prev_hi", F.max("_hi").over(before))
-               .withColumn("_next_lo", F.lead("_lo").over(w))
-               .where((F.col("_prev_hi") >= F.col("_lo"))
-                      | (F.col("_next_lo") <= F.col("_hi"))))
-    return flagged.select(*dict.fromkeys(keys + [lo, hi])).distinct()
+    flagged = _flag_overlaps(rules, lo, hi, keys, bucket_bits)
+    return flagged.where("_overlap").select(*dict.fromkeys(keys + [lo, hi])).distinct()
+
+
+def checked_exploded_rows(rules: DataFrame, lo: str, hi: str, keys: list[str],
+                          bucket_bits: int = DEFAULT_BUCKET_BITS) -> int:
+    """Rows of the exploded range table, after checking that no ranges overlap.
+
+    One pass over the exploded table yields both figures; overlapping ranges
+    raise ``OverlappingRangesError`` (a join would count their points twice),
+    with a few examples fetched only on that error path.
+    """
+    flagged = _flag_overlaps(rules, lo, hi, keys, bucket_bits)
+    row = flagged.agg(F.count(F.lit(1)).alias("rows"),
+                      F.count(F.when(F.col("_overlap"), 1)).alias("overlaps")).first()
+    if row["overlaps"]:
+        sample = overlapping_ranges(rules, lo, hi, keys, bucket_bits).limit(5).collect()
+        shown = ", ".join(f"[{r[lo]}, {r[hi]}]" for r in sample)
+        raise OverlappingRangesError(f"lookup ranges overlap, e.g. {shown}")
+    return int(row["rows"])
 
 
 def assert_disjoint(rules: DataFrame, lo: str, hi: str, keys: list[str],
                     bucket_bits: int = DEFAULT_BUCKET_BITS) -> None:
     """Fail before a lookup when two ranges overlap: a join would count twice."""
-    overlaps = overlapping_ranges(rules, lo, hi, keys, bucket_bits)
-    sample = overlaps.limit(5).collect()
-    if sample:
-        shown = ", ".join(f"[{r[lo]}, {r[hi]}]" for r in sample)
-        raise OverlappingRangesError(f"lookup ranges overlap, e.g. {shown}")
+    checked_exploded_rows(rules, lo, hi, keys, bucket_bits)
 
 
 def range_lookup(facts: DataFrame, point: Column | str, rules: DataFrame,
@@ -99,7 +117,10 @@ def range_lookup(facts: DataFrame, point: Column | str, rules: DataFrame,
     disjoint; that is checked first unless ``check_disjoint`` is False.
     """
     if check_disjoint:
-        assert_disjoint(rules, lo, hi, rule_keys or [lo, hi], bucket_bits)
+        exploded_rows = checked_exploded_rows(rules, lo, hi, rule_keys or [lo, hi],
+                                              bucket_bits)
+    else:
+        exploded_rows = exploded_row_count(rules, lo, hi, bucket_bits)
     point_col = F.col(point) if isinstance(point, str) else point
     right = explode_buckets(rules.select(lo, hi, *payload), lo, hi, bucket_bits)
     right = right.select(F.col("_bucket").alias("_rb"), F.col("_lo").alias("_rlo"),
@@ -107,7 +128,7 @@ def range_lookup(facts: DataFrame, point: Column | str, rules: DataFrame,
                          *[F.col(p).alias(f"_r_{p}") for p in payload])
     if matched_col:
         right = right.withColumn("_r_matched", F.lit(True))
-    if exploded_row_count(rules, lo, hi, bucket_bits) <= broadcast_max_rows:
+    if exploded_rows <= broadcast_max_rows:
         right = F.broadcast(right)
     left = facts.withColumn("_pt", point_col).withColumn(
         "_lb", F.shiftright("_pt", bucket_bits))

@@ -56,17 +56,35 @@ def parse_access_log(access: DataFrame, line_col: str = "line") -> tuple[DataFra
     return parsed, quarantine
 
 
+def requests_per_address_text(access: DataFrame, line_col: str = "line") -> DataFrame:
+    """``(ip_num, n)``: lines per distinct client address *text* with a valid number.
+
+    Lines are counted per address text first, so the address is parsed once
+    per distinct text instead of once per line, and a busy client collapses
+    to one row per map task before the shuffle.  Texts that differ only in
+    leading zeros share a number and keep separate rows: sums over them are
+    right, distinct counts must use ``requests_per_address``.
+    """
+    texts = (_fields(access, line_col).where(field_count("f") >= 2)
+             .groupBy(field("f", 1).alias("ip")).agg(F.count(F.lit(1)).alias("n")))
+    # Every group has n >= 1, so the guard never changes a value; it ties the
+    # number to the aggregate, which keeps the optimizer from pushing the
+    # parse (and the null checks inferred from the join) below the grouping.
+    number = F.when(F.col("n") > 0, ipv4_number("ip"))
+    return texts.select(number.alias("ip_num"), "n").where(F.col("ip_num").isNotNull())
+
+
 def requests_per_address(access: DataFrame, line_col: str = "line") -> DataFrame:
-    """``(ip_num, n)``: lines per valid client address number."""
-    nums = _fields(access, line_col).select(ipv4_number(field("f", 1)).alias("ip_num"))
-    return (nums.where(F.col("ip_num").isNotNull())
-            .groupBy("ip_num").agg(F.count(F.lit(1)).alias("n")))
+    """``(ip_num, n)``: lines per valid client address number, one row per number."""
+    return (requests_per_address_text(access, line_col)
+            .groupBy("ip_num").agg(F.sum("n").cast("long").alias("n")))
 
 
 def count_requests_by_province(access: DataFrame, rules: DataFrame,
                                line_col: str = "line") -> DataFrame:
     """``(province, n)``: matched requests per province of the containing range."""
-    located = _lookup(requests_per_address(access, line_col), "ip_num", rules, ["province"])
+    located = _lookup(requests_per_address_text(access, line_col), "ip_num", rules,
+                      ["province"])
     return located.groupBy("province").agg(F.sum("n").cast("long").alias("n"))
 
 
@@ -93,10 +111,12 @@ def count_distinct_ips_by_province(access: DataFrame, rules: DataFrame,
 
 def estimate_distinct_ips_by_province(access: DataFrame, rules: DataFrame,
                                       line_col: str = "line") -> DataFrame:
-    """``(province, ips_est)`` from a mergeable HLL sketch per province."""
-    nums = (_fields(access, line_col).select(ipv4_number(field("f", 1)).alias("ip_num"))
-            .where(F.col("ip_num").isNotNull()))
-    located = _lookup(nums, "ip_num", rules, ["province"])
+    """``(province, ips_est)`` from a mergeable HLL sketch per province.
+
+    Repeats do not change a sketch, so it is fed one row per address text.
+    """
+    located = _lookup(requests_per_address_text(access, line_col), "ip_num", rules,
+                      ["province"])
     return located.groupBy("province").agg(approx_distinct("ip_num").alias("ips_est"))
 
 
@@ -172,21 +192,24 @@ def lookup_every_line(access: DataFrame, rules: DataFrame, line_col: str = "line
 
 
 def classify_lookups(access: DataFrame, rules: DataFrame, line_col: str = "line") -> DataFrame:
-    """``(outcome, n)``: short, invalid_ip, no_rule or matched for every line."""
+    """``(outcome, n)``: short, invalid_ip, no_rule or matched for every line.
+
+    Lines are counted per address text first; each distinct text is then
+    parsed once and looked up once in a single left lookup, where texts
+    without a number simply find no range.
+    """
     f = _fields(access, line_col)
-    pre = f.select(
-        F.when(field_count("f") < 2, F.lit("short"))
-         .when(ipv4_number(field("f", 1)).isNull(), F.lit("invalid_ip")).alias("pre"),
-        ipv4_number(field("f", 1)).alias("ip_num"))
-    per_key = pre.groupBy("pre", "ip_num").agg(F.count(F.lit(1)).alias("n"))
-    with_num = per_key.where(F.col("pre").isNull())
-    located = _lookup(with_num, "ip_num", rules, [], how="left", matched_col="_m")
-    resolved = located.select(
-        F.when(F.col("_m"), F.lit("matched")).otherwise(F.lit("no_rule")).alias("outcome"),
-        "n")
-    early = per_key.where(F.col("pre").isNotNull()).select(F.col("pre").alias("outcome"), "n")
-    return early.unionByName(resolved).groupBy("outcome") \
-        .agg(F.sum("n").cast("long").alias("n"))
+    per_text = f.groupBy((field_count("f") < 2).alias("short"),
+                         field("f", 1).alias("ip")).agg(F.count(F.lit(1)).alias("n"))
+    # The n > 0 guard (always true) keeps the parse above the grouping, as in
+    # requests_per_address_text.
+    numbered = per_text.withColumn("ip_num", F.when(F.col("n") > 0, ipv4_number("ip")))
+    located = _lookup(numbered, "ip_num", rules, [], how="left", matched_col="_m")
+    outcome = (F.when(F.col("short"), F.lit("short"))
+               .when(F.col("ip_num").isNull(), F.lit("invalid_ip"))
+               .when(F.col("_m"), F.lit("matched"))
+               .otherwise(F.lit("no_rule")))
+    return located.groupBy(outcome.alias("outcome")).agg(F.sum("n").cast("long").alias("n"))
 
 
 # Jobs over a folder of tables: (spark, tables_dir) -> DataFrame.
