@@ -97,7 +97,11 @@ def rank_dwell(pairs: DataFrame, stations: DataFrame, unit: str = "seconds",
 
 
 def gather_phone_station_lists(pairs: DataFrame, stations: DataFrame) -> DataFrame:
-    """``(phone, stations)``: each phone's known stations, longest stay first."""
+    """``(phone, stations)``: each phone's known stations, longest stay first.
+
+    The input has one row per (phone, station) already, so a list holds one
+    entry per distinct station of its phone, however many rows the phone logged.
+    """
     joined = with_station_coordinates(pairs.select("phone", "station", "dwell_seconds"),
                                       stations)
     item = F.struct(F.col("dwell_seconds").isNull().alias("k0"),

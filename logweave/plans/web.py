@@ -89,7 +89,12 @@ def rank_urls_overall(lines: DataFrame, k: int = 10, line_col: str = "line") ->
 
 
 def gather_host_url_lists(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``(host, urls)``: every URL of a host with its count, busiest first."""
+    """``(host, urls)``: every URL of a host with its count, busiest first.
+
+    Visits are counted per URL (combined map-side) before the lists are
+    gathered, so a list holds one entry per distinct URL of its host: its
+    size is bounded by the site's number of pages, not by its traffic.
+    """
     item = F.struct((-F.col("n")).alias("k"), F.col("url").alias("url"), F.col("n").alias("n"))
     lists = counts_with_host(lines, line_col).groupBy("host") \
         .agg(F.sort_array(F.collect_list(item)).alias("items"))
