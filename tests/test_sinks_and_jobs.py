@@ -171,3 +171,50 @@ def test_host_folders_job_writes_one_folder_per_host(spark, scratch):
     assert hosts == ["host=a.example", "host=b.example"]
     a_lines = open(glob.glob(f"{out}/host=a.example/part-*")[0]).read().splitlines()
     assert a_lines == ["http://a.example/1\t2\t1", "http://a.example/2\t1\t2"]
+
+
+def test_oldest_people_job_shows_and_saves_json_once(spark, scratch, capsys):
+    # Made-up person lines, including a bad age and a short line.
+    path = _write(os.path.join(scratch, "people.txt"),
+                  ["1,ann,30", "2,bob,41", "3,cy,x", "4,dee,41", "5,eve,19", "6,fay"])
+    out = os.path.join(scratch, "oldest")
+    jobs.main(["oldest-people", path, out], spark=spark)
+    rows = [json.loads(line) for f in sorted(glob.glob(f"{out}/part-*")) for line in open(f)]
+    assert sorted((r["id"], r["name"], r["age"]) for r in rows) == [
+        (1, "ann", 30), (2, "bob", 41), (4, "dee", 41)]
+    assert "bob" in capsys.readouterr().out
+    with pytest.raises(Exception, match="already exists"):
+        jobs.main(["oldest-people", path, out], spark=spark)
+
+
+def test_leaderboard_job_prints_every_row_in_rank_order(spark, scratch, capsys):
+    # Made-up person lines: id,name,age,score or space-separated.
+    path = _write(os.path.join(scratch, "scores.txt"),
+                  ["1,a,30,90", "2 b 20 90", "3,c,25,95", "4,d,x,99"])
+    jobs.main(["score-leaderboard", path], spark=spark)
+    rows = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [(r[0], r[1]) for r in rows] == [("1", "c"), ("2", "b"), ("3", "a")]
+
+
+def test_search_export_job_counts_term_matches(spark, scratch, capsys):
+    # Made-up index documents: number and string event types, a float and a broken source.
+    docs = spark.createDataFrame(
+        [("d1", '{"event_type": 4}'), ("d2", '{"event_type": "4"}'),
+         ("d3", '{"event_type": 4.5}'), ("d4", '{"event_type": 5}'), ("d5", "{oops")],
+        "doc_id string, source string")
+    path = os.path.join(scratch, "docs")
+    docs.write.parquet(path)
+    jobs.main(["search-export", path, "--event-type", "4"], spark=spark)
+    assert capsys.readouterr().out.splitlines()[-1] == "2"
+
+
+def test_prefix_job_lists_each_prefix_separately(spark, scratch, capsys):
+    # Made-up click lines; one URL matches two prefixes.
+    lines = ["20240301000000\thttp://a.example/x", "20240301000001\thttp://a.example/x",
+             "20240301000002\thttp://a.example/y", "20240301000003\thttp://b.example/z"]
+    path = _write(os.path.join(scratch, "clicks.txt"), lines)
+    jobs.main(["top-urls-per-prefix", path, "--prefixes",
+               "http://a.example,http://a.example/x", "--n", "1"], spark=spark)
+    rows = [tuple(line.split("\t")) for line in capsys.readouterr().out.splitlines()]
+    assert rows == [("http://a.example", "http://a.example/x", "2", "1"),
+                    ("http://a.example/x", "http://a.example/x", "2", "1")]
