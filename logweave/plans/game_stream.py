@@ -165,8 +165,10 @@ def hourly_item_use(uses: DataFrame, lateness: str = "10 minutes",
                     event_col: str = "event_time") -> DataFrame:
     """``(window_start, window_end, item, uses)`` in hourly event-time windows.
 
-    On a stream the watermark drops rows that arrive more than ``lateness``
-    behind the latest event time seen and frees the state of closed hours.
+    On a stream the watermark trails the latest event time seen by
+    ``lateness``; an hour closes once the watermark passes its end, its state
+    is freed, and rows that arrive later for a closed hour are dropped.  A
+    row behind the watermark whose hour is still open still counts.
     """
     watermarked = uses.withWatermark(event_col, lateness)
     counts = watermarked.groupBy(F.window(event_col, "1 hour"), "item") \
