@@ -1,7 +1,7 @@
 """Command-line jobs: each reads raw logs or a stream and writes or prints its report.
 
-Run ``python -m logweave <job> --help`` (or ``spark-submit`` this module)
-for the arguments of a job.  Batch jobs read text folders as their producers
+Run ``python -m logweave <job> --help`` for the arguments of a job; on a
+cluster, submit a launcher that calls ``main()``.  Batch jobs read text folders as their producers
 write them; streaming jobs read sockets, message-queue topics or folders of
 completed files and keep their state in a checkpoint folder, so a stopped
 job resumes where it left off.
@@ -20,7 +20,7 @@ from .plans import game_stream, geo, kpi, mobility, people, search, web, words
 from .session import build_session
 from .sources import search_index, streams
 from .sources.tables import read_delimited_rows, read_ip_rule_file, read_lines
-from .streaming import game_events, runner, word_counts
+from .streaming import game_events, provinces, runner, word_counts
 
 STATION_LOG_COLUMNS = ["phone", "logged", "station", "flag"]
 STATION_COLUMNS = ["station", "lon", "lat", "kind"]
@@ -186,6 +186,31 @@ def detect_bursts_job(spark: SparkSession, args) -> None:
                                           trigger={"processingTime": "10 seconds"}))
 
 
+def _trigger(args) -> dict:
+    """Every ``--every`` interval, or with ``--once`` all available input, then stop."""
+    return {"availableNow": True} if args.once else {"processingTime": args.every}
+
+
+def province_stream_job(spark: SparkSession, args) -> None:
+    """Running requests per province over completed access-log files dropped into a folder.
+
+    Each batch's updated provinces go to ``<output>/batch_id=<n>``; the
+    checkpoint remembers the files read and the counts, so a restart neither
+    re-reads nor loses a file.
+    """
+    lines = streams.stream_text_files(spark, args.source)
+    query = provinces.run_province_counts(lines, read_ip_rule_file(spark, args.rules),
+                                          args.output, args.checkpoint, _trigger(args))
+    _await(query)
+
+
+def event_code_counts_job(spark: SparkSession, args) -> None:
+    """Running game-record counts per event code over a topic, resumed from the checkpoint."""
+    records = streams.stream_kafka(spark, args.servers, args.topic, args.starting_offsets)
+    _await(game_events.run_running_code_counts(records, args.output, args.checkpoint,
+                                               _trigger(args)))
+
+
 def _jdbc_target(args) -> sinks.JdbcTarget:
     return sinks.JdbcTarget(url=args.url, table=args.table, user=args.user,
                             password=args.password, driver=args.driver,
@@ -283,6 +308,21 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--stats", help="folder for window statistics")
     p.add_argument("--kv-host")
     p.add_argument("--kv-port", type=int, default=6379)
+    p = job("province-stream", province_stream_job)
+    p.add_argument("source", help="folder that completed access-log files are moved into")
+    p.add_argument("rules", help="pipe-separated IPv4 rule file")
+    p.add_argument("checkpoint")
+    p.add_argument("output", help="folder for each batch's updated provinces")
+    p.add_argument("--every", default="5 seconds")
+    p.add_argument("--once", action="store_true", help="process what is there, then stop")
+    p = job("event-code-counts", event_code_counts_job)
+    p.add_argument("servers")
+    p.add_argument("topic")
+    p.add_argument("checkpoint")
+    p.add_argument("output", help="folder for each batch's updated counts")
+    p.add_argument("--starting-offsets", default="earliest")
+    p.add_argument("--every", default="5 seconds")
+    p.add_argument("--once", action="store_true", help="process what is there, then stop")
     return parser
 
 

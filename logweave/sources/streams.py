@@ -79,13 +79,15 @@ def stream_kafka(spark: SparkSession, servers: str, topics: str,
 
     ``starting_offsets`` applies only when no checkpoint exists yet; after a
     restart the query resumes from the offsets stored in its checkpoint.
+    Offsets that expired from the topic before they were read fail the query
+    (Spark's default) instead of being skipped silently; pass
+    ``{"failOnDataLoss": "false"}`` in ``extra_options`` to accept such gaps.
     Needs the Spark Kafka connector on the classpath.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", topics)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     for key, value in (extra_options or {}).items():
         reader = reader.option(key, value)
     return reader.load()

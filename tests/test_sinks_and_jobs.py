@@ -218,3 +218,21 @@ def test_prefix_job_lists_each_prefix_separately(spark, scratch, capsys):
     rows = [tuple(line.split("\t")) for line in capsys.readouterr().out.splitlines()]
     assert rows == [("http://a.example", "http://a.example/x", "2", "1"),
                     ("http://a.example/x", "http://a.example/x", "2", "1")]
+
+
+def test_province_stream_job_resumes_over_new_files(spark, scratch):
+    from logweave.streaming import runner
+    src = os.path.join(scratch, "incoming")
+    os.makedirs(src)
+    rules = _rules_file(scratch)
+    ckpt, out = os.path.join(scratch, "ckpt"), os.path.join(scratch, "out")
+    line = "20240301000000000000000|{ip}|h|/|200|1|a|-|"
+    _write(os.path.join(src, "a.log"), [line.format(ip="10.0.0.1"), line.format(ip="10.0.1.9"),
+                                         line.format(ip="bad")])
+    argv = ["province-stream", src, rules, ckpt, out, "--once"]
+    jobs.main(argv, spark=spark)
+    _write(os.path.join(src, "b.log"), [line.format(ip="10.0.0.200")])
+    jobs.main(argv, spark=spark)
+    jobs.main(argv, spark=spark)
+    got = dict(runner.latest_per_key(spark, out, ["province"], ["n"]).collect())
+    assert got == {"P1": 2, "P2": 1}
