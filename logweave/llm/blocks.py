@@ -18,18 +18,19 @@ def deal_blocks(entries: DataFrame, item: str, block_rows: int = BLOCK_ROWS) ->
     bucket.  A bucket of up to ``block_rows`` rows is one cell.  A larger one is
     split into k blocks by a hash of the item, and every pair of blocks is a
     cell, so no task ever holds a whole hot bucket.  The result has the columns
-    of ``entries`` plus ``cell`` (a pair of block numbers), and each partition
-    is sorted by bucket and cell.
+    of ``entries`` plus ``cell`` (a pair of block numbers) and ``part`` (the
+    row's own block), and each partition is sorted by bucket and cell.
     """
     large = (entries.groupBy("bucket").count()
              .where(F.col("count") > block_rows)
              .select("bucket", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64(item, F.lit("block")), F.col("blocks")).cast("int")
+    own = F.when(F.col("blocks").isNull(), 0).otherwise(
+        F.pmod(F.xxhash64(item, F.lit("block")), F.col("blocks"))).cast("int")
     cells = F.when(F.col("blocks").isNull(), F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))) \
         .otherwise(F.transform(
             F.sequence(F.lit(0), F.col("blocks") - 1),
-            lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))))
-    return (entries.join(large, "bucket", "left")
+            lambda other: F.struct(F.least("part", other).alias("i"), F.greatest("part", other).alias("j"))))
+    return (entries.join(large, "bucket", "left").withColumn("part", own)
             .withColumn("cell", F.explode(cells)).drop("blocks")
             .repartition("bucket", "cell").sortWithinPartitions("bucket", "cell"))
 
