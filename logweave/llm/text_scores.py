@@ -60,7 +60,7 @@ def count_words(docs: DataFrame, groups: int) -> DataFrame:
         for batch in batches:
             for text, group in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist()):
                 found.setdefault(group, Counter()).update(_words(text))
-                if sum(map(len, found.values())) > 500_000:
+                if sum(map(len, found.values())) > 150_000:
                     yield from rows()
         yield from rows()
 
@@ -90,7 +90,7 @@ def learn_model(words: DataFrame, documents: list[int], most_nodes: int = 200_00
 
         for batch in batches:
             waiting.append(batch)
-            if sum(b.num_rows for b in waiting) >= 200_000:
+            if sum(b.num_rows for b in waiting) >= 50_000:
                 yield from rows()
         if waiting:
             yield from rows()
@@ -118,7 +118,7 @@ def learn_model(words: DataFrame, documents: list[int], most_nodes: int = 200_00
 
 
 def score_texts(docs: DataFrame, learns: Column, id_column: str = "doc_id", text_column: str = "text",
-                lang_column: str = "lang", languages: int = 4, common_words: int = 300_000) -> DataFrame:
+                lang_column: str = "lang", languages: int = 4, common_words: int = 100_000) -> DataFrame:
     """Score every text with a model learned from the rows where ``learns`` is true.
 
     Returns per row the id, ``n_tokens`` (words and one end), ``n_known`` (those
