@@ -77,7 +77,8 @@ class MatchingModel:
             if not order:
                 chance = less / np.maximum(counts.sum(axis=0), 1)
                 # Bytes never seen share what the seen ones gave up.
-                self.unseen = np.log10(np.maximum(1 - chance.sum(axis=0), 1e-12) / max(256 - len(keys), 1))
+                never = np.maximum(256 - (counts > 0).sum(axis=0), 1)
+                self.unseen = np.log10(np.maximum(1 - chance.sum(axis=0), 1e-12) / never)
                 self.chances.append(np.log10(np.where(counts > 0, chance, 10 ** self.unseen)))
                 continue
             contexts, place = np.unique(keys >> np.uint64(8), return_inverse=True)

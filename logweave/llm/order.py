@@ -19,6 +19,8 @@ def with_block(rows: DataFrame, id_column: str) -> DataFrame:
     blocks = shuffle_partitions(rows)
     cuts = rows.select(number.alias("id")).approxQuantile(
         "id", [i / blocks for i in range(1, blocks)], 1 / (4 * blocks)) if blocks > 1 else []
+    if not cuts:
+        return rows.withColumn("block", F.when(F.col(id_column).isNull(), -1).otherwise(0))
     bucketizer = Bucketizer(splits=[-float("inf"), *sorted(set(cuts)), float("inf")],
                             inputCol="block_key", outputCol="block", handleInvalid="keep")
     placed = bucketizer.transform(rows.withColumn("block_key", F.coalesce(number, F.lit(0.0))))

@@ -57,18 +57,15 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
-def fit_weights(words: np.ndarray, toxic: np.ndarray, swaps: np.ndarray, fairness: float,
-                ridge: float) -> np.ndarray:
+def fit_weights(words: np.ndarray, toxic: np.ndarray, swaps: np.ndarray, ridge: float) -> np.ndarray:
     """Newton's method for the penalised logistic loss; the last weight is the bias.
 
-    ``words`` is a 0/1 matrix, ``swaps[a, b]`` the number of texts with word a
-    in which a swap would put word b.
+    ``words`` is a 0/1 matrix; ``w @ swaps @ w`` sums the squared score changes
+    of all swaps.
     """
     x = np.column_stack([words, np.ones(len(words))]).astype(np.float64)
-    either = swaps + swaps.T
     penalty = np.zeros((x.shape[1],) * 2)
-    # The sum of swaps * (w_a - w_b)^2 as a quadratic form.
-    penalty[:-1, :-1] = fairness * (np.diag(either.sum(axis=1)) - either)
+    penalty[:-1, :-1] = swaps
     penalty[np.arange(len(penalty) - 1), np.arange(len(penalty) - 1)] += ridge
     penalty[-1, -1] += 1e-3
     w = np.zeros(x.shape[1])
@@ -116,19 +113,24 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000
     spread = F.sqrt(F.count("*") / (sizes[0] + sizes[1]))
     best = (rows.select("toxic", F.explode("words").alias("word")).groupBy("word")
             .agg(F.abs(rate / spread).alias("weight")).orderBy(F.desc("weight"), "word").limit(n_words).collect())
-    terms = [[word_bucket(term.encode()) for term in group] for group in identity_terms]
-    chosen = sorted({row["word"] for row in best} | {b for group in terms for b in group})
+    parts = {term: text_buckets(term) for group in identity_terms for term in group}
+    chosen = sorted({row["word"] for row in best}.union(*parts.values()))
     place = {bucket: i for i, bucket in enumerate(chosen)}
     kept = rows.select("toxic", F.array_intersect("words", F.lit(chosen)).alias("words")).toArrow()
     words = np.zeros((len(kept), len(chosen)), np.float32)
     for i, found in enumerate(kept["words"].to_pylist()):
         words[i, [place[b] for b in found]] = 1
     swaps = np.zeros((len(chosen), len(chosen)))
-    for group in terms:
-        own = [place[b] for b in group]
-        there = words[:, own].astype(np.float64)
-        swaps[np.ix_(own, own)] += there.T @ (1 - there) / len(own)
-    w = fit_weights(words, kept["toxic"].to_numpy().astype(np.float64), swaps, fairness, ridge)
+    for group in identity_terms:
+        own = np.zeros((len(group), len(chosen)))
+        for i, term in enumerate(group):
+            own[i, [place[b] for b in parts[term]]] = 1
+        there = words[:, [place[word_bucket(term.encode())] for term in group]].astype(np.float64)
+        # How many texts name the one and could name the other; the sum of n * (score change)^2 is quadratic.
+        times = there.T @ (1 - there) / len(group)
+        times += times.T
+        swaps += fairness * own.T @ (np.diag(times.sum(axis=1)) - times) @ own
+    w = fit_weights(words, kept["toxic"].to_numpy().astype(np.float64), swaps, ridge)
     return ToxicityModel(dict(zip(chosen, w[:-1].tolist())), float(w[-1]))
 
 
