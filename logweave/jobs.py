@@ -175,10 +175,11 @@ def detect_bursts_job(spark: SparkSession, args) -> None:
     records = streams.stream_kafka(spark, args.servers, args.topic, "earliest")
     store = sinks.redis_client_factory(args.kv_host, args.kv_port) if args.kv_host else None
 
-    def on_alerts(alerts: DataFrame, batch_id: int) -> None:
+    def on_alerts(alerts: DataFrame, cleared: DataFrame, batch_id: int) -> None:
         sinks.show(alerts, 20)
         if store is not None:
             sinks.write_key_values(game_stream.alert_key_values(alerts), "key", "value", store)
+            sinks.delete_keys(cleared.select(game_stream.alert_key().alias("key")), "key", store)
 
     stats_dir = args.stats or f"{args.checkpoint.rstrip('/')}-window-stats"
     _await(game_events.run_burst_detector(records, stats_dir, args.checkpoint, on_alerts,

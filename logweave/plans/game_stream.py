@@ -141,16 +141,14 @@ def find_bursts(records: DataFrame, item: str = PROTECTION_POTION, window: str =
                              min_uses, max_gap_ms)
 
 
-def alert_key_values(alerts: DataFrame) -> DataFrame:
-    """``(key, value)``: ``<user>_<window end ms>`` -> gap in ms as text.
+def alert_key() -> Column:
+    """``<user>_<window end ms>``: a repeated alert has the same key."""
+    return F.concat(F.col("user_name"), F.lit("_"), F.unix_millis("window_end").cast("string"))
 
-    The key uses the window end, not the wall clock, so re-running an alert
-    overwrites the same key.
-    """
-    return alerts.select(
-        F.concat(F.col("user_name"), F.lit("_"),
-                 F.unix_millis("window_end").cast("string")).alias("key"),
-        F.col("gap_ms").cast("string").alias("value"))
+
+def alert_key_values(alerts: DataFrame) -> DataFrame:
+    """``(key, value)``: the alert's key -> gap in ms as text."""
+    return alerts.select(alert_key().alias("key"), F.col("gap_ms").cast("string").alias("value"))
 
 
 def summarize_offenders(alerts: DataFrame) -> DataFrame:

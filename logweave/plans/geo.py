@@ -22,6 +22,7 @@ from ..functions.ipv4 import MAX_IPV4
 from ..operators.range_join import overlapping_ranges, range_lookup
 from ..operators.ranking import top_k
 from ..operators.sketches import approx_distinct
+from ..sinks.jdbc import dated_counts
 from ..sources.tables import read_table
 
 RULE_KEYS = ["start_ip", "start_num", "end_num"]
@@ -92,10 +93,12 @@ def count_requests_by_province_day(access: DataFrame, rules: DataFrame,
                                    line_col: str = "line") -> DataFrame:
     """``(day, province, n)`` for lines with a valid stamp and a matched address."""
     f = _fields(access, line_col)
-    per_day_ip = (f.select(utc_day(packed_time_prefix(field("f", 0))).alias("day"),
-                           ipv4_number(field("f", 1)).alias("ip_num"))
-                  .where(F.col("day").isNotNull() & F.col("ip_num").isNotNull())
-                  .groupBy("day", "ip_num").agg(F.count(F.lit(1)).alias("n")))
+    # Addresses are parsed once per day and distinct text, not once per line.
+    per_day_text = (f.select(utc_day(packed_time_prefix(field("f", 0))).alias("day"), field("f", 1).alias("ip"))
+                    .where(F.col("day").isNotNull() & F.col("ip").isNotNull())
+                    .groupBy("day", "ip").agg(F.count(F.lit(1)).alias("n")))
+    per_day_ip = (per_day_text.select("day", ipv4_number("ip").alias("ip_num"), "n")
+                  .where(F.col("ip_num").isNotNull()))
     located = _lookup(per_day_ip, "ip_num", rules, ["province"])
     return located.groupBy("day", "province").agg(F.sum("n").cast("long").alias("n"))
 
@@ -225,6 +228,11 @@ def parse_access_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_access_log(read_table(spark, tables_dir, "access_lines"))[0]
 
 
+def dated_province_counts(spark: SparkSession, tables_dir: str, run_date: str = "2024-03-15") -> DataFrame:
+    """The rows that a run on ``run_date`` appends to the SQL table of province counts."""
+    return dated_counts(requests_by_province(spark, tables_dir), run_date)
+
+
 def ip_province_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every access line with the region of its address, matched or not."""
     return lookup_every_line(read_table(spark, tables_dir, "access_lines"),

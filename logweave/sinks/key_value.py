@@ -51,6 +51,21 @@ def write_key_values(df: DataFrame, key: Column | str, value: Column | str,
     pairs.foreachPartition(write_partition)
 
 
+def delete_keys(df: DataFrame, key: str, client_factory: Callable[[], object]) -> None:
+    """``DELETE key`` for every row of ``df``; keys that do not exist are ignored."""
+    def delete_partition(rows) -> None:
+        client = client_factory()
+        try:
+            for row in rows:
+                client.delete(row[0])
+        finally:
+            close = getattr(client, "close", None)
+            if close is not None:
+                close()
+
+    df.select(F.col(key).cast("string")).foreachPartition(delete_partition)
+
+
 def redis_client_factory(host: str, port: int = 6379, db: int = 0,
                          password: str | None = None, timeout_s: float = 10.0):
     """A picklable factory making a Redis client on the executor.

@@ -48,17 +48,17 @@ RULE_FILE_FIELDS = {"start_ip": 0, "end_ip": 1, "start_num": 2, "end_num": 3,
 def read_ip_rule_file(spark: SparkSession, path: str) -> DataFrame:
     """The pipe-separated IPv4 rule file as the columns of the rule table.
 
-    ``start_num`` and ``end_num`` are read as bigint (NULL when not a
-    number); lines without the four range fields are dropped.
+    A line without four fields or with an unreadable range number stops the
+    job and is shown in the error: dropping it would lose its requests.
     """
-    from ..functions.fields import field, field_count, int_or_null, split_fields
+    from ..functions.fields import field, int_or_null, split_fields
     from pyspark.sql import functions as F
-    f = read_lines(spark, path).select(split_fields("line", "|").alias("f"))
+    f = read_lines(spark, path).select("line", split_fields("line", "|").alias("f"))
+    bad = F.raise_error(F.concat(F.lit("unreadable address rule: "), "line")).cast("bigint")
     cols = []
     for name, i in RULE_FILE_FIELDS.items():
         c = field("f", i)
         if name in ("start_num", "end_num"):
-            c = int_or_null(c, "bigint")
+            c = F.coalesce(int_or_null(c, "bigint"), bad)
         cols.append(c.alias(name))
-    return f.where(field_count("f") >= 4).select(*cols) \
-        .where(F.col("start_num").isNotNull() & F.col("end_num").isNotNull())
+    return f.select(*cols)

@@ -37,38 +37,60 @@ def run_hourly_item_use(records: DataFrame, output: str, checkpoint: str,
     return runner.start(counts, checkpoint, writer, "update", trigger)
 
 
-def burst_window_stats(records: DataFrame, item: str = gs.PROTECTION_POTION,
-                       watermark: str | None = "10 minutes") -> DataFrame:
-    """Streaming per-(window, user) count, first and last payload ms.
+STATS_SCHEMA = ("window_start timestamp, window_end timestamp, user_name string, n long, "
+                "first_ms long, last_ms long, batch_id long")
+CLOCK_SCHEMA = "latest timestamp, batch_id long"
 
-    The watermark runs on the arrival clock and closes windows so their state
-    can be freed; ``None`` keeps every window open for ever.
-    """
-    uses = gs.item_uses(records, item)
-    if watermark:
-        uses = uses.withWatermark("arrival", watermark)
-    return gs.window_stats(uses)
 
+def _closed_stats(spark: SparkSession, output: str) -> DataFrame:
+    """Whole-window statistics, merged over all batches, with the arrival clock ``latest``."""
+    stats = spark.read.schema(STATS_SCHEMA).parquet(f"{output}/stats")
+    clock = spark.read.schema(CLOCK_SCHEMA).parquet(f"{output}/clock").agg(F.max("latest").alias("latest"))
+    merged = stats.groupBy("window_start", "window_end", "user_name").agg(
+        F.sum("n").alias("n"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
+    return merged.join(F.broadcast(clock), F.col("window_end") <= F.col("latest"))
 
-def run_burst_detector(records: DataFrame, output: str, checkpoint: str,
-                       alert_writer: Callable[[DataFrame, int], None] | None = None,
-                       item: str = gs.PROTECTION_POTION, watermark: str | None = "10 minutes",
-                       trigger: dict | None = None):
-    """Sliding-window burst detection; every batch's current alerts go to ``alert_writer``.
 
-    The log under ``output`` keeps each window's latest statistics, so the
-    alerts can be recomputed from it at any time.
+def run_burst_detector(records: DataFrame, output: str, checkpoint: str,
+                       alert_writer: Callable[[DataFrame, DataFrame, int], None] | None = None,
+                       item: str = gs.PROTECTION_POTION, trigger: dict | None = None):
+    """Sliding-window burst detection that judges whole windows only.
+
+    Counts and first and last times can be merged, so every batch stores its
+    own figures under ``output`` and the stream keeps no state: no record is
+    too late, and a batch that is run again replaces its figures.  A window
+    closes once any record has arrived at or after its end.  After each batch
+    ``alert_writer`` gets the alerts of windows that closed or changed with it,
+    the judged windows and users that are no alert (an earlier alert of theirs
+    no longer holds), and the batch's number.
     """
-    stats = burst_window_stats(records, item, watermark).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "user_name", "n", "first_ms", "last_ms")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if alert_writer is not None:
-            alert_writer(alerts_from_stats(batch), batch_id)
-
-    writer = runner.batch_folder_writer(output, None, on_batch)
-    return runner.start(stats, checkpoint, writer, "update", trigger or {"availableNow": True})
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        own = gs.window_stats(gs.item_uses(batch, item)).select(
+            "window.start", "window.end", "user_name", "n", "first_ms", "last_ms").toDF(
+            "window_start", "window_end", "user_name", "n", "first_ms", "last_ms")
+        own.write.mode("overwrite").parquet(f"{output}/stats/{runner.BATCH_COL}={batch_id}")
+        batch.agg(F.max("timestamp").alias("latest")).write.mode("overwrite").parquet(
+            f"{output}/clock/{runner.BATCH_COL}={batch_id}")
+        batch.unpersist()
+        if alert_writer is None:
+            return
+        clock = spark.read.schema(CLOCK_SCHEMA).parquet(f"{output}/clock")
+        before = clock.where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
+        touched = (spark.read.schema(STATS_SCHEMA).parquet(f"{output}/stats")
+                   .where(F.col("batch_id") == batch_id).select("window_start", "user_name"))
+        closed = _closed_stats(spark, output)
+        judged = closed.join(touched, ["window_start", "user_name"], "left_semi")
+        if before is not None:
+            judged = judged.unionByName(closed.where(F.col("window_end") > F.lit(before))).distinct()
+        else:
+            judged = closed
+        alerts = alerts_from_stats(judged)
+        alert_writer(alerts, judged.join(alerts, ["window_start", "user_name"], "left_anti")
+                     .select("window_start", "window_end", "user_name"), batch_id)
+
+    return runner.start(records, checkpoint, write, "append", trigger)
 
 
 def alerts_from_stats(stats: DataFrame) -> DataFrame:
@@ -80,10 +102,8 @@ def alerts_from_stats(stats: DataFrame) -> DataFrame:
 
 
 def burst_alerts_table(spark: SparkSession, output: str) -> DataFrame:
-    """Alerts of the latest statistics of every window and user."""
-    stats = runner.latest_per_key(spark, output, ["window_start", "window_end", "user_name"],
-                                  ["n", "first_ms", "last_ms"])
-    return alerts_from_stats(stats)
+    """The alerts of all closed windows."""
+    return alerts_from_stats(_closed_stats(spark, output))
 
 
 def _finish(query) -> None:
@@ -112,6 +132,13 @@ def hourly_item_use_event_time(spark: SparkSession, tables_dir: str) -> DataFram
     return runner.latest_per_key(spark, out, ["window_start", "window_end", "item"], ["uses"])
 
 
+def burst_alerts_closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Burst alerts of the replayed record stream, once per closed window."""
+    out, ckpt = scratch_path(spark, "bursts"), scratch_path(spark, "bursts-ckpt")
+    _finish(run_burst_detector(_replay(spark, tables_dir), out, ckpt))
+    return burst_alerts_table(spark, out)
+
+
 # Reference SQL (DuckDB dialect) for the final running counts.
 RUNNING_EVENT_CODE_COUNTS_SQL = """
 WITH r AS (SELECT string_split_regex(try(decode(value)), ' {4}') AS f

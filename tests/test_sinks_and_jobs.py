@@ -104,8 +104,7 @@ def _rules_file(scratch, overlapping=False):
     # Made-up ranges for the test: 10.0.0.0/24 and 10.0.1.0/24, plus a range
     # overlapping the first when asked.
     lines = ["10.0.0.0|10.0.0.255|167772160|167772415|Asia|CN|P1|C1||isp1|001",
-             "10.0.1.0|10.0.1.255|167772416|167772671|Asia|CN|P2|C2||isp2|002",
-             "short|line"]
+             "10.0.1.0|10.0.1.255|167772416|167772671|Asia|CN|P2|C2||isp2|002"]
     if overlapping:
         lines.append("10.0.0.128|10.0.1.10|167772288|167772426|Asia|CN|P3|C3||isp3|003")
     return _write(os.path.join(scratch, "rules.txt"), lines)
@@ -236,3 +235,11 @@ def test_province_stream_job_resumes_over_new_files(spark, scratch):
     jobs.main(argv, spark=spark)
     got = dict(runner.latest_per_key(spark, out, ["province"], ["n"]).collect())
     assert got == {"P1": 2, "P2": 1}
+
+
+def test_an_unreadable_address_rule_stops_the_job(spark, scratch):
+    path = os.path.join(scratch, "bad-rules.txt")
+    with open(path, "w") as out:
+        out.write("1.0.0.0|1.0.0.255|16777216|16777471|a|b|c|d|e|f|g\n1.0.1.0|1.0.1.255|oops\n")
+    with pytest.raises(Exception, match="unreadable address rule: 1.0.1.0"):
+        read_ip_rule_file(spark, path).collect()

@@ -90,12 +90,63 @@ def test_province_stream_equals_batch_counts(spark, tables_small, scratch):
     assert streamed == batch
 
 
-def test_burst_stream_equals_batch_when_nothing_is_dropped(spark, tables_mid, scratch):
-    path = f"{tables_mid}/game_stream.parquet"
+def _uses_file(path, uses):
+    """Made-up potion uses: pairs of arrival and payload time in seconds after 10:00."""
+    start = T0 + datetime.timedelta(hours=10)
+    rows = []
+    for i, (arrival, payload) in enumerate(uses):
+        fields = [""] * 13
+        fields[3], fields[7], fields[8] = "11", "player", game_stream.PROTECTION_POTION
+        fields[12] = str(start + datetime.timedelta(seconds=payload))
+        rows.append({"key": None, "value": "    ".join(fields).encode(), "topic": "game-log", "partition": 0,
+                     "offset": i, "timestamp": start + datetime.timedelta(seconds=arrival), "timestampType": 0})
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema([
+        ("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
+        ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])), path)
+
+
+def _detect(spark, scratch, files):
+    """The detector over one batch per file, restarted for each; returns its alerts and what it wrote."""
+    source, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(source)
+    written = {}
+
+    def write(alerts, cleared, batch_id):
+        written.update({(r.window_start, r.user_name): r.gap_ms for r in alerts.collect()})
+        for r in cleared.collect():
+            written.pop((r.window_start, r.user_name), None)
+
+    for i, uses in enumerate(files):
+        _uses_file(os.path.join(source, f"{i}.parquet"), uses)
+        game_events.run_burst_detector(stream_table(spark, source, RECORD_SCHEMA), out, ckpt, write).awaitTermination()
+    alerts = {(r.window_start, r.user_name): r.gap_ms for r in game_events.burst_alerts_table(spark, out).collect()}
+    assert written == alerts
+    return alerts
+
+
+def test_a_half_filled_window_is_not_judged(spark, scratch):
+    # Ten uses 12 s apart reach one window in two batches; half of them look like a burst.
+    slow = [[(31, 12 * i) for i in range(5)], [(36, 12 * i) for i in range(5, 10)], [(300, 300)]]
+    assert _detect(spark, scratch, slow) == {}
+
+
+def test_a_burst_far_behind_other_records_is_found(spark, scratch):
+    late = [[(0, 0), (3600, 3600)], [(300 + i, 300 + i) for i in range(6)]]
+    assert set(_detect(spark, scratch, late).values()) == {833}
+
+
+def test_a_late_use_withdraws_an_alert(spark, scratch):
+    fast = [(1 + i, i) for i in range(5)]
+    assert _detect(spark, scratch, [fast, [(300, 300)], [(6, -600)]]) == {}
+
+
+def test_burst_stream_over_several_batches_equals_the_table(spark, tables_mid, scratch):
+    path, source = f"{tables_mid}/game_stream.parquet", os.path.join(scratch, "in")
+    records = spark.read.parquet(path)
+    records.repartition(3).write.parquet(source)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    query = game_events.run_burst_detector(stream_table(spark, path, RECORD_SCHEMA), out, ckpt,
-                                           watermark=None)
-    query.awaitTermination()
-    streamed = set(game_events.burst_alerts_table(spark, out).collect())
-    batch = set(game_stream.find_bursts(spark.read.parquet(path)).collect())
-    assert streamed and streamed == batch
+    stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    game_events.run_burst_detector(stream, out, ckpt).awaitTermination()
+    last = records.agg({"timestamp": "max"}).first()[0]
+    batch = {row for row in game_stream.find_bursts(records).collect() if row.window_end <= last}
+    assert batch and set(game_events.burst_alerts_table(spark, out).collect()) == batch
