@@ -1,7 +1,5 @@
 """Language, toxicity, licence and text-score models on made-up texts."""
 
-import re
-
 import numpy as np
 
 from logweave.llm import language, licences, text_scores, toxicity
@@ -51,7 +49,7 @@ def test_licence_notices_are_named_and_confirmed(texts):
     found = licences.find_licences(texts(rows)).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in found if r.confirmed} == {
         (1, 1, "mit"), (6, 0, "apache-2.0"), (6, 0, "cc-by-nc-4.0")}
-    assert all(re.search(licences.NOTICE_WORDS, t) for ts in licences.TEMPLATES.values() for t in ts)
+    assert all(any(w in t.lower() for w in licences.NOTICE_WORDS) for ts in licences.TEMPLATES.values() for t in ts)
 
 
 def test_chances_after_any_context_add_up_to_one():
