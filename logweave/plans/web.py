@@ -149,8 +149,10 @@ def top_urls_per_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_urls_host_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three URLs per host, also written as one text folder per host."""
     from ..session import scratch_path
-    ranked = rank_urls_per_host(_lines(spark, tables_dir))
-    write_host_folders(ranked, scratch_path(spark, "top-urls-by-host"))
+    folder = scratch_path(spark, "top-urls-by-host")
+    # The folders and the result share one pass over the log: only three rows per host are kept.
+    ranked = rank_urls_per_host(_lines(spark, tables_dir)).checkpoint()
+    write_host_folders(ranked, folder)
     return ranked
 
 
