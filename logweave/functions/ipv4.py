@@ -33,9 +33,3 @@ def ipv4_text(number: Column | str) -> Column:
     n = col_of(number)
     return F.concat_ws(".", *[
         (F.shiftright(n, shift) % 256).cast("string") for shift in (24, 16, 8, 0)])
-
-
-def is_canonical_match(text: Column | str, number: Column | str) -> Column:
-    """True when dotted ``text`` is a valid address whose number is ``number``."""
-    parsed = ipv4_number(text)
-    return parsed.isNotNull() & (parsed == col_of(number))

@@ -98,12 +98,6 @@ def checked_exploded_rows(rules: DataFrame, lo: str, hi: str, keys: list[str],
     return int(row["rows"])
 
 
-def assert_disjoint(rules: DataFrame, lo: str, hi: str, keys: list[str],
-                    bucket_bits: int = DEFAULT_BUCKET_BITS) -> None:
-    """Fail before a lookup when two ranges overlap: a join would count twice."""
-    checked_exploded_rows(rules, lo, hi, keys, bucket_bits)
-
-
 def range_lookup(facts: DataFrame, point: Column | str, rules: DataFrame,
                  lo: str, hi: str, payload: list[str], how: str = "inner",
                  bucket_bits: int = DEFAULT_BUCKET_BITS,

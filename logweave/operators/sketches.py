@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 DEFAULT_HLL_LG_K = 14
 
 
-def distinct_sketch(value: Column | str, lg_k: int = DEFAULT_HLL_LG_K) -> Column:
-    """A mergeable HLL sketch (binary) of the distinct non-null values."""
-    return F.hll_sketch_agg(value, lg_k)
-
-
 def approx_distinct(value: Column | str, lg_k: int = DEFAULT_HLL_LG_K) -> Column:
     """Estimated distinct non-null values, exactly 0 when there are none."""
     c = F.col(value) if isinstance(value, str) else value
@@ -25,11 +20,6 @@ def approx_distinct(value: Column | str, lg_k: int = DEFAULT_HLL_LG_K) -> Column
     return F.when(F.count(c) == 0, F.lit(0).cast("long")).otherwise(estimate.cast("long"))
 
 
-def merge_distinct_sketches(sketch: Column | str) -> Column:
-    """Estimate from a column of sketches, e.g. daily sketches rolled into weeks."""
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch, True)).cast("long")
-
-
 # Frequent-items sketch size.  Its error is at most 3.5 / map size of the
 # total count, with the map size the power of two at or above this number.
 DEFAULT_ITEMS_TRACKED = 10000
