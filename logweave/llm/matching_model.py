@@ -1,11 +1,13 @@
-"""A pretrained model for prediction by partial matching (PPM) over the bytes of a word.
+"""Prediction by partial matching (PPM) over the bytes of whole texts.
 
-A word is read as a space, its bytes and a space; a document ends with a
-newline after a space.  The context of a byte is up to ``ORDER`` bytes before
-it, no further back than the space, so the code length of a word depends on the
-word alone.  The trie of contexts holds how often each byte followed.  A byte
+The context of a byte is the ``ORDER`` bytes before it, no further back than a space.  A byte
 that never followed a context escapes to the context that is one byte shorter,
-where the bytes already ruled out are excluded.
+where the bytes already ruled out are excluded.  A context and its next byte are
+packed into one number with the next byte lowest, so the shorter contexts are
+its lower bytes, and a text's code length is a sum over its packed numbers.
+
+All contexts that end with the same two bytes can be worked out by themselves:
+what they share with others are only the ``roots``, the contexts of one byte.
 """
 
 from __future__ import annotations
@@ -13,124 +15,95 @@ from __future__ import annotations
 import numpy as np
 
 ORDER = 5
-SPACE, DOCUMENT_END = 32, 10
+BEFORE_TEXT = b" " * ORDER
 
 
-def context_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """The bytes to predict in a list of words, each word followed by its space.
+def context_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of some non-empty texts packed with its context, and where each text starts."""
+    joined = np.frombuffer(b"".join([BEFORE_TEXT + text for text in texts]), np.uint8)
+    packed = np.zeros(max(len(joined) - ORDER, 0), np.int64)
+    for i in range(ORDER + 1):
+        packed <<= 8
+        packed |= joined[i:i + len(packed)]
+    for i in range(1, ORDER):
+        packed = np.where(packed >> 8 * i & 255 == 32, packed & (256 ** (i + 1) - 1), packed)
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+    starts = ends - np.diff(ends, prepend=0)
+    parts = [packed[start + ORDER * i:end + ORDER * i] for i, (start, end) in enumerate(zip(starts, ends))]
+    return np.concatenate(parts) if parts else packed, starts
 
-    Returns the index of each byte's word, the places of the bytes in the
-    joined text and, per order, which bytes have a context that long and the
-    packed bytes of context and byte.
-    """
-    text = np.frombuffer(b" " + b"".join([word + b" " for word in words]), np.uint8).astype(np.uint64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    of_word = np.repeat(np.arange(len(words)), lengths)
-    # How far each byte is from the space before its word.
-    ends = np.cumsum(lengths)
-    depth = np.arange(len(of_word)) - np.repeat(ends - lengths, lengths) + 1
-    keys, packed = [], text[1:].copy()
-    for order in range(ORDER + 1):
-        if order:
-            before = np.zeros(len(packed), np.uint64)
-            before[order - 1:] = text[:max(len(text) - order, 0)]
-            packed = packed | before << np.uint64(8 * order)
-        keys.append((depth >= order, packed))
-    return of_word, depth, keys
-
-
-def count_contexts(words: list[bytes], counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per order, the distinct packed contexts with their next byte and how often they occur.
-
-    ``counts`` has a row per word and a column per group of documents.
-    """
-    of_word, _, keys = context_keys(words)
-    found = []
-    for there, packed in keys:
-        distinct, place = np.unique(packed[there], return_inverse=True)
-        found.append((distinct, _sum_rows(place, counts[of_word[there]], len(distinct))))
-    return found
 
-
-def _sum_rows(place: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+def sum_rows(place: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     """Sum the rows that share a place."""
     return np.column_stack([np.bincount(place, column, n) for column in rows.T]).reshape(n, rows.shape[1])
 
 
-class MatchingModel:
-    """Log10 probabilities of bytes after contexts, and escape weights of contexts, per group."""
-
-    def __init__(self, nodes: list[tuple[np.ndarray, np.ndarray]], given_up: list[float]) -> None:
-        """``nodes`` are sorted packed keys and counts (a column per group) for each order.
-
-        ``given_up`` is the count that every seen byte of an order gives up for
-        unseen ones.
-        """
-        groups = nodes[0][1].shape[1]
-        self.keys = [keys for keys, _ in nodes]
-        self.chances: list[np.ndarray] = []
-        self.escapes = [np.zeros((len(keys), groups)) for keys in self.keys]
-        self.unseen = np.full(groups, -np.log10(256))
-        for order, ((keys, counts), discount) in enumerate(zip(nodes, given_up)):
-            counts = counts.astype(np.float64)
-            less = np.where(counts > 0, np.maximum(counts - discount, 0), 0)
-            if not order:
-                chance = less / np.maximum(counts.sum(axis=0), 1)
-                # Bytes never seen share what the seen ones gave up.
-                never = np.maximum(256 - (counts > 0).sum(axis=0), 1)
-                self.unseen = np.log10(np.maximum(1 - chance.sum(axis=0), 1e-12) / never)
-                self.chances.append(np.log10(np.where(counts > 0, chance, 10 ** self.unseen)))
-                continue
-            contexts, place = np.unique(keys >> np.uint64(8), return_inverse=True)
-            parent, known = self._find(order - 1, contexts)
-            total = _sum_rows(place, counts, len(contexts))
-            if known.any():
-                total[known] = np.maximum(total[known], nodes[order - 1][1][parent[known]])
-            chance = less / np.maximum(total[place], 1)
-            shorter, _ = self._find(order - 1, keys & np.uint64(256 ** order - 1))
-            lower = self.chances[order - 1][shorter] if len(keys) else np.zeros((0, groups))
-            left = np.maximum(1 - _sum_rows(place, chance, len(contexts)), 1e-12)
-            open_below = np.maximum(1 - _sum_rows(place, np.where(counts > 0, 10 ** lower, 0), len(contexts)), 1e-12)
-            escape = np.where(total > 0, np.log10(left / open_below), 0)
-            self.escapes[order - 1][parent[known]] = escape[known]
-            # A group that never saw the byte here escapes to the shorter context.
-            self.chances.append(np.where(counts > 0, np.log10(np.maximum(chance, 1e-300)), escape[place] + lower))
-
-    def _find(self, order: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys = self.keys[order]
-        if not len(keys):
-            return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-        place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return place, keys[place] == wanted
-
-    def word_scores(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word with its closing space, a column per group."""
-        if not words:
-            return np.zeros((0, len(self.unseen)))
-        of_word, depth, keys = context_keys(words)
-        return _sum_rows(of_word, self._byte_scores(depth, keys), len(words))
-
-    def end_score(self) -> np.ndarray:
-        """The log10 probability that a document ends where a word could begin."""
-        _, depth, keys = context_keys([bytes([DOCUMENT_END])])
-        return self._byte_scores(depth, keys)[0]
-
-    def _byte_scores(self, depth: np.ndarray, keys: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        score = np.tile(self.unseen, (len(depth), 1))
-        # The escape weight of a byte's context lies with the context's own last byte.
-        escape = np.zeros_like(score)
-        for order, (there, packed) in enumerate(keys):
-            place, known = self._find(order, packed)
-            known &= there
-            if order:
-                score[there] += escape[there]
-            score[known] = self.chances[order][place[known]]
-            own = np.zeros_like(score)
-            own[known] = self.escapes[order][place[known]]
-            escape[1:] = own[:-1]
-            escape[0] = self._start_escape() if not order else 0
-        return score
-
-    def _start_escape(self) -> np.ndarray:
-        place, known = self._find(0, np.array([SPACE], np.uint64))
-        return self.escapes[0][place[0]] if known[0] else np.zeros(len(self.unseen))
+def _longer(keys: np.ndarray, counts: np.ndarray, lower: np.ndarray, discount: float) -> np.ndarray:
+    """Log10 chances of bytes after contexts, from the chances ``lower`` after contexts one byte shorter."""
+    contexts, place = np.unique(keys >> 8, return_inverse=True)
+    seen = counts > 0
+    total = sum_rows(place, counts, len(contexts))
+    left = discount * sum_rows(place, seen, len(contexts)) / np.maximum(total, 1)
+    open_below = np.maximum(1 - sum_rows(place, np.where(seen, 10 ** lower, 0), len(contexts)), 1e-12)
+    escape = np.log10(np.where(total > 0, left / open_below, 1))
+    chance = np.where(seen, counts - discount, 1) / np.maximum(total[place], 1)
+    return np.where(seen, np.log10(chance), escape[place] + lower)
+
+
+def root_chances(keys: np.ndarray, counts: np.ndarray, discounts: list[float]) -> np.ndarray:
+    """Log10 chances of bytes after one byte; ``keys`` are distinct, ``counts`` has a column per group."""
+    single = sum_rows(keys & 255, counts, 256)
+    seen, total = single > 0, single.sum(axis=0)
+    # Bytes never seen share what the seen ones give up.
+    never = np.maximum(256 - seen.sum(axis=0), 1)
+    rest = np.where(total > 0, discounts[0] * seen.sum(axis=0) / np.maximum(total, 1) / never, 1 / 256)
+    chance = np.where(seen, (single - discounts[0]) / np.maximum(total, 1), rest)
+    return _longer(keys, counts, np.log10(chance)[keys & 255], discounts[1])
+
+
+def chances(keys: np.ndarray, counts: np.ndarray, roots: tuple[np.ndarray, np.ndarray],
+            discounts: list[float]) -> np.ndarray:
+    """Log10 chances of bytes after full contexts, a column per group.
+
+    ``keys`` are distinct and have every key whose context ends with the same
+    two bytes as one of them.  ``roots`` are sorted keys of one-byte contexts and
+    their chances.  ``discounts`` is what each seen byte gives up, per order.
+    """
+    known, lower = roots
+    for order in range(2, ORDER + 1):
+        own, place = np.unique(keys & (256 ** (order + 1) - 1), return_inverse=True)
+        shorter = own & (256 ** order - 1)
+        lower = _longer(own, sum_rows(place, counts, len(own)), lower[np.searchsorted(known, shorter)],
+                        discounts[order])
+        known = own
+    return lower[np.searchsorted(known, keys)]
+
+
+class KeyIndex:
+    """Finds the places of packed keys, many at a time, in a hash table with open addresses."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.keys = np.append(keys, -1)  # the last stands for a free slot
+        self.bits = max(4, int(len(keys)).bit_length() + 1)
+        self.slots = np.full(2 ** self.bits, -1, np.int32)
+        left, at = np.arange(len(keys), dtype=np.int32), self._slot(keys)
+        while len(left):
+            free = self.slots[at] < 0
+            self.slots[at[free]] = left[free]
+            lost = self.slots[at] != left
+            left, at = left[lost], (at[lost] + 1) & (2 ** self.bits - 1)
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        mixed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return (mixed >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        at = self._slot(wanted)
+        found = self.slots[at]
+        wrong = np.flatnonzero(self.keys[found] != wanted)
+        while len(wrong := wrong[found[wrong] >= 0]):
+            at[wrong] = (at[wrong] + 1) & (2 ** self.bits - 1)
+            found[wrong] = self.slots[at[wrong]]
+            wrong = wrong[self.keys[found[wrong]] != wanted[wrong]]
+        return found

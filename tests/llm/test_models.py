@@ -2,8 +2,7 @@
 
 import numpy as np
 
-from logweave.llm import language, licences, text_scores, toxicity
-from logweave.llm.matching_model import MatchingModel, context_keys, count_contexts
+from logweave.llm import language, licences, matching_model, text_scores, toxicity
 from pyspark.sql import functions as F
 
 ENGLISH = "the weather in the north is cold and the wind comes from the sea with rain".split()
@@ -53,15 +52,27 @@ def test_licence_notices_are_named_and_confirmed(texts):
 
 
 def test_chances_after_any_context_add_up_to_one():
-    words = [b"then", b"the", b"them", b"other", b"o"]
-    nodes = count_contexts(words, np.array([[5, 0], [9, 4], [1, 1], [2, 2], [1, 0]]))
-    model = MatchingModel(nodes, [0.5] * len(nodes))
-    for context in (b"", b"t", b"the", b"qx", b"othe"):
-        total = 0
-        for byte in range(256):
-            _, depth, keys = context_keys([context if byte == 32 else context + bytes([byte])])
-            total = total + 10 ** model._byte_scores(depth, keys)[len(context)]
-        assert np.allclose(total, 1)
+    seen, _ = matching_model.context_keys([b"then the other\n", b"them\n", b"o\n"] * 3)
+    learned, counts = np.unique(seen, return_counts=True)
+    for context in (b"\0\0\0\0 ", b"\0 the", b"xxthe", b"qqqqx", b"other"):
+        asked = int.from_bytes(context + b"\0", "big") + np.arange(256)
+        keys = np.union1d(learned, asked)
+        n = np.zeros((len(keys), 2))
+        n[np.searchsorted(keys, learned), 0] = counts
+        pairs, place = np.unique(keys & 0xFFFF, return_inverse=True)
+        discounts = [0.5] * (matching_model.ORDER + 1)
+        roots = matching_model.root_chances(pairs, matching_model.sum_rows(place, n, len(pairs)), discounts)
+        found = matching_model.chances(keys, n, (pairs, roots), discounts)
+        assert np.allclose((10 ** found[np.searchsorted(keys, asked)]).sum(axis=0), 1)
+
+
+def test_text_scores_use_every_context(spark):
+    rows = [(i, "red fox ran home", "en") for i in range(20)] + [(20, "home ran fox red", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    # With few common contexts the others take the join, and the scores stay.
+    found = [{r.doc_id: r.score for r in text_scores.score_texts(docs, F.col("doc_id") < 20, common_contexts=n).collect()}
+             for n in (1_000_000, 0)]
+    assert all(abs(found[0][i] - found[1][i]) < 1e-4 for i in found[0])
 
 
 def test_text_scores_count_every_word(spark, monkeypatch):
