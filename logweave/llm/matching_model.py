@@ -1,6 +1,6 @@
 """Prediction by partial matching (PPM) over the bytes of whole texts.
 
-The context of a byte is the ``ORDER`` bytes before it, no further back than a space.  A byte
+The context of a byte is the ``ORDER`` bytes before it, across spaces.  A byte
 that never followed a context escapes to the context that is one byte shorter,
 where the bytes already ruled out are excluded.  A context and its next byte are
 packed into one number with the next byte lowest, so the shorter contexts are
@@ -25,8 +25,6 @@ def context_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     for i in range(ORDER + 1):
         packed <<= 8
         packed |= joined[i:i + len(packed)]
-    for i in range(1, ORDER):
-        packed = np.where(packed >> 8 * i & 255 == 32, packed & (256 ** (i + 1) - 1), packed)
     ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
     starts = ends - np.diff(ends, prepend=0)
     parts = [packed[start + ORDER * i:end + ORDER * i] for i, (start, end) in enumerate(zip(starts, ends))]

@@ -54,7 +54,7 @@ def test_licence_notices_are_named_and_confirmed(texts):
 def test_chances_after_any_context_add_up_to_one():
     seen, _ = matching_model.context_keys([b"then the other\n", b"them\n", b"o\n"] * 3)
     learned, counts = np.unique(seen, return_counts=True)
-    for context in (b"\0\0\0\0 ", b"\0 the", b"xxthe", b"qqqqx", b"other"):
+    for context in (b"     ", b"n the", b"xxthe", b"qqqqx", b"other"):
         asked = int.from_bytes(context + b"\0", "big") + np.arange(256)
         keys = np.union1d(learned, asked)
         n = np.zeros((len(keys), 2))
@@ -66,12 +66,13 @@ def test_chances_after_any_context_add_up_to_one():
         assert np.allclose((10 ** found[np.searchsorted(keys, asked)]).sum(axis=0), 1)
 
 
-def test_text_scores_use_every_context(spark):
+def test_text_scores_depend_on_word_order_and_use_every_context(spark):
     rows = [(i, "red fox ran home", "en") for i in range(20)] + [(20, "home ran fox red", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     # With few common contexts the others take the join, and the scores stay.
     found = [{r.doc_id: r.score for r in text_scores.score_texts(docs, F.col("doc_id") < 20, common_contexts=n).collect()}
              for n in (1_000_000, 0)]
+    assert found[0][0] > found[0][20] + 1
     assert all(abs(found[0][i] - found[1][i]) < 1e-4 for i in found[0])
 
 
