@@ -48,7 +48,16 @@ def test_licence_notices_are_named_and_confirmed(texts):
     found = licences.find_licences(texts(rows)).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in found if r.confirmed} == {
         (1, 1, "mit"), (6, 0, "apache-2.0"), (6, 0, "cc-by-nc-4.0")}
-    assert all(any(w in t.lower() for w in licences.NOTICE_WORDS) for ts in licences.TEMPLATES.values() for t in ts)
+    told = licences.telling_words()
+    assert all(any(w in t.lower() for w in told) for ts in licences.TEMPLATES.values() for t in ts)
+
+
+def test_notices_without_the_word_licence_are_named(texts):
+    rows = [(1, "Some prose.\nAll rights reserved.\nMore prose."), (2, "GPLv3"), (3, "CC0"),
+            (4, 'THE SOFTWARE IS PROVIDED "AS IS"'), *((i, _sentence(ENGLISH, i)) for i in range(10, 200))]
+    found = licences.find_licences(texts(rows)).where("confirmed").collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {
+        (1, 1, "all-rights-reserved"), (2, 0, "gpl-3.0"), (3, 0, "cc0-1.0"), (4, 0, "mit")}
 
 
 def test_chances_after_any_context_add_up_to_one():
