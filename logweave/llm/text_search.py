@@ -71,7 +71,7 @@ def _search_pass(docs: DataFrame, items: list, k: int) -> DataFrame:
     # One row per term of the items at most.
     for term, holders in counted.select(F.explode("known").alias("term")).groupBy("term").count().collect():
         weights[term] = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * holders + 1)))
-    step = max(1, _CELLS // (len(vocabulary) + plan.size))
+    step = max(1, _CELLS // max(1, len(vocabulary) + plan.size))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [np.empty(0, np.int64)] * 3
