@@ -122,9 +122,11 @@ def test_impact_index_stops_early_on_proof():
     random = np.random.default_rng(2)
     centres = random.normal(0, 0.3, (40, 16))
     vectors = np.floor(64 * (centres[random.integers(0, 40, 4000)] + random.normal(0, 0.03, (4000, 16)))).astype(np.int64)
-    index = ImpactIndex(vectors)
-    for query in vectors[:20]:
-        possible, scores = index.possible_members(query, 10), vectors @ query
+    queries = vectors[:300]
+    found = dict(ImpactIndex(vectors).possible_members(queries, 10))
+    assert len(found) == 300
+    for i, possible in found.items():
+        scores = vectors @ queries[i]
         assert set(np.flatnonzero(scores >= np.sort(scores)[-10])) <= set(possible)
         assert len(possible) < 1000
 
