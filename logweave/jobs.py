@@ -10,24 +10,40 @@ job resumes where it left off.
 from __future__ import annotations
 
 import argparse
+import datetime
+import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import sinks
-from .plans import game_stream, geo, kpi, mobility, people, search, web, words
+from .plans import game_archive, game_stream, geo, kpi, mobility, people, search, web, words
 from .session import build_session
+from .sinks.parsed import store_parsed
 from .sources import search_index, streams
 from .sources.tables import read_delimited_rows, read_ip_rule_file, read_lines
 from .streaming import game_events, provinces, runner, word_counts
+from .streaming.runner import finish as _await
 
 STATION_LOG_COLUMNS = ["phone", "logged", "station", "flag"]
 STATION_COLUMNS = ["station", "lon", "lat", "kind"]
 
 
-def _one_day(report: DataFrame, day: str | None) -> DataFrame:
-    return report.where(F.col("day") == F.lit(day).cast("date")) if day else report
+def _game_events(spark: SparkSession, args, following_days: int = 0) -> DataFrame:
+    """Valid game events; with ``--day`` only that day's and those of the following days.
+
+    From an archive, no other day's files are read.
+    """
+    last = args.day and args.day + datetime.timedelta(days=following_days)
+    if args.archive:
+        return game_archive.archived_events(spark, args.input, args.day, last)
+    events = kpi.valid_events(read_lines(spark, args.input))
+    return kpi.in_period(events, args.day, 1 + following_days) if args.day else events
+
+
+def _one_day(report: DataFrame, day: datetime.date | None) -> DataFrame:
+    return report.where(F.col("day") == F.lit(day)) if day else report
 
 
 def word_count_job(spark: SparkSession, args) -> None:
@@ -44,8 +60,8 @@ def leaderboard_job(spark: SparkSession, args) -> None:
 
 def oldest_people_job(spark: SparkSession, args) -> None:
     """The three oldest people via SQL over a view; shown and saved as JSON lines."""
-    typed = people.people_with_schema(read_lines(spark, args.input),
-                                      people.schema_from_record(people.Person))
+    schema = people.PERSON_SCHEMA if args.schema == "declared" else people.schema_from_record(people.Person)
+    typed = people.people_with_schema(read_lines(spark, args.input), schema)
     oldest = people.oldest_people(typed, args.k)
     sinks.show(oldest, args.k)
     sinks.write_json_lines(oldest.drop("rank"), args.output)
@@ -97,17 +113,30 @@ def top_dwell_stations_job(spark: SparkSession, args) -> None:
 
 def daily_new_users_job(spark: SparkSession, args) -> None:
     """Register lines per day (or for one day) of the pipe-separated game log."""
-    report = _one_day(kpi.count_daily_new_users(kpi.valid_events(read_lines(spark, args.input))),
-                      args.day)
-    sinks.print_rows(report.orderBy("day"))
+    sinks.print_rows(kpi.count_daily_new_users(_game_events(spark, args)).orderBy("day"))
 
 
 def daily_game_kpis_job(spark: SparkSession, args) -> None:
     """New users, active users and next-day retention from one read of the game log."""
-    report = _one_day(kpi.daily_kpis(kpi.valid_events(read_lines(spark, args.input))), args.day)
+    report = _one_day(kpi.daily_kpis(_game_events(spark, args, following_days=1)), args.day)
     sinks.print_rows(report.orderBy("day"))
 
 
+def archive_game_log_job(spark: SparkSession, args) -> None:
+    """Stores a game log by day; a log that was loaded before changes nothing. Prints the archive's days."""
+    if not game_archive.load_log(read_lines(spark, args.input), args.archive, args.load):
+        print("already loaded")
+    sinks.print_rows(game_archive.describe_archive(spark, args.archive).orderBy("day"))
+
+
+PARSERS = {"access": geo.parse_access_log, "clicks": web.parse_url_log, "game": kpi.parse_game_log}
+
+
+def parse_log_job(spark: SparkSession, args) -> None:
+    """Types a text log; typed rows and rejected lines go to two folders below the output."""
+    store_parsed(PARSERS[args.kind](read_lines(spark, args.input)), args.output)
+
+
 def search_events_job(spark: SparkSession, args) -> None:
     """Documents of one event type, the term matched inside the index; prints the count."""
     query = search_index.term_query("event_type", args.event_type)
@@ -123,12 +152,6 @@ def search_export_job(spark: SparkSession, args) -> None:
     print(matches.count())
 
 
-def _await(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def socket_word_count_job(spark: SparkSession, args) -> None:
     """Words counted within each 5-second batch of a socket stream; no state kept."""
     lines = streams.stream_socket(spark, args.host, args.port, "text")
@@ -153,10 +176,15 @@ def agent_word_count_job(spark: SparkSession, args) -> None:
 
 
 def socket_running_word_count_job(spark: SparkSession, args) -> None:
-    """Running word totals of a socket stream; the state lives in the checkpoint."""
+    """Running word totals of a socket stream; lines are stored before they count, so a restart keeps the totals."""
     lines = streams.stream_socket(spark, args.host, args.port, "text", include_timestamp=False)
-    totals = word_counts.running_counts(words.explode_words(lines))
-    _await(sinks.stream_to_console(totals, args.checkpoint, "complete", args.rows))
+    every = {"processingTime": "5 seconds"}
+    store, output = f"{args.checkpoint}/lines", f"{args.checkpoint}/totals"
+    received = word_counts.store_lines(lines, store, every)
+    counted = word_counts.run_stored_word_count(spark, store, output, f"{args.checkpoint}/state", every, args.rows)
+    spark.streams.awaitAnyTermination()
+    for query in (received, counted):
+        query.stop()
 
 
 def topic_running_word_count_job(spark: SparkSession, args) -> None:
@@ -205,6 +233,12 @@ def province_stream_job(spark: SparkSession, args) -> None:
     _await(query)
 
 
+def player_status_job(spark: SparkSession, args) -> None:
+    """Keeps a table of every player's current status over a topic, resumed from the checkpoint."""
+    records = streams.stream_kafka(spark, args.servers, args.topic, "earliest")
+    _await(game_events.run_player_status(records, args.output, args.checkpoint, _trigger(args)))
+
+
 def event_code_counts_job(spark: SparkSession, args) -> None:
     """Running game-record counts per event code over a topic, resumed from the checkpoint."""
     records = streams.stream_kafka(spark, args.servers, args.topic, args.starting_offsets)
@@ -214,7 +248,7 @@ def event_code_counts_job(spark: SparkSession, args) -> None:
 
 def _jdbc_target(args) -> sinks.JdbcTarget:
     return sinks.JdbcTarget(url=args.url, table=args.table, user=args.user,
-                            password=args.password, driver=args.driver,
+                            password=os.environ.get(args.password_env), driver=args.driver,
                             write_partitions=args.write_partitions)
 
 
@@ -222,7 +256,8 @@ def _jdbc_args(p: argparse.ArgumentParser, table: str) -> None:
     p.add_argument("--url", required=True, help="JDBC URL of the database")
     p.add_argument("--table", default=table)
     p.add_argument("--user")
-    p.add_argument("--password")
+    p.add_argument("--password-env", default="DATABASE_PASSWORD",
+                   help="environment variable that holds the password")
     p.add_argument("--driver", help="JDBC driver class")
     p.add_argument("--write-partitions", type=int, default=None,
                    help="upper bound on concurrent database connections")
@@ -247,6 +282,8 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("input")
     p.add_argument("output")
     p.add_argument("--k", type=int, default=3)
+    p.add_argument("--schema", choices=["record", "declared"], default="record",
+                   help="type the lines by the record class or by the declared schema")
     p = job("load-people", load_people_job)
     p.add_argument("input")
     _jdbc_args(p, "person")
@@ -275,7 +312,16 @@ def build_parser() -> argparse.ArgumentParser:
                      ("daily-game-kpis", daily_game_kpis_job)):
         p = job(name, fn)
         p.add_argument("input")
-        p.add_argument("--day", help="yyyy-MM-dd; all days when omitted")
+        p.add_argument("--archive", action="store_true", help="input is a folder of archive-game-log")
+        p.add_argument("--day", type=datetime.date.fromisoformat, help="yyyy-MM-dd; all days when omitted")
+    p = job("archive-game-log", archive_game_log_job)
+    p.add_argument("input")
+    p.add_argument("archive")
+    p.add_argument("--load", help="name of this load; by default the log's content tells loads apart")
+    p = job("parse-log", parse_log_job)
+    p.add_argument("kind", choices=sorted(PARSERS))
+    p.add_argument("input")
+    p.add_argument("output")
     p = job("search-events", search_events_job)
     p.add_argument("nodes")
     p.add_argument("index")
@@ -324,6 +370,13 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--starting-offsets", default="earliest")
     p.add_argument("--every", default="5 seconds")
     p.add_argument("--once", action="store_true", help="process what is there, then stop")
+    p = job("player-status", player_status_job)
+    p.add_argument("servers")
+    p.add_argument("topic")
+    p.add_argument("checkpoint")
+    p.add_argument("output", help="folder of the status table")
+    p.add_argument("--every", default="10 seconds")
+    p.add_argument("--once", action="store_true", help="process what is there, then stop")
     return parser
 
 

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import decode_utf8, epoch_millis, field, field_count, iso_time, utc_day, utc_hour
+from ..session import scratch_path
+from ..sinks.parsed import Parsed, store_parsed
 from ..sources.tables import read_table
 
 FIELD_SEPARATOR = " {4}"
@@ -55,22 +57,25 @@ def usable_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     return typed.where(F.col("event_time").isNotNull())
 
 
-def classify_records(records: DataFrame) -> DataFrame:
-    """Every record with ``status`` ok / null_value / short / bad_time and typed fields."""
+def classify_records(records: DataFrame) -> Parsed:
+    """Every record with ``status`` ok / null_value / short / bad_time and typed fields; only ok ones pass."""
     f = split_value(records)
     event_time = iso_time(field("_f", 12))
     status = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(field_count("_f") < MIN_FIELDS, F.lit("short"))
               .when(event_time.isNull(), F.lit("bad_time"))
               .otherwise(F.lit("ok")))
-    f = f.withColumn("status", status)
     ok = F.col("status") == "ok"
-    return f.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("arrival"), "status",
-        F.when(ok, field("_f", 3)).alias("event_code"),
-        F.when(ok, field("_f", 7)).alias("user_name"),
-        F.when(ok, field("_f", 8)).alias("item"),
-        F.when(ok, event_time).alias("event_time"))
+    return Parsed(f.withColumn("status", status), ok, {
+        "topic": F.col("topic"),
+        "partition": F.col("partition"),
+        "offset": F.col("offset"),
+        "arrival": F.col("timestamp"),
+        "status": F.col("status"),
+        "event_code": F.when(ok, field("_f", 3)),
+        "user_name": F.when(ok, field("_f", 7)),
+        "item": F.when(ok, field("_f", 8)),
+        "event_time": F.when(ok, event_time)}, records.columns)
 
 
 def collapse_redeliveries(records: DataFrame) -> DataFrame:
@@ -188,8 +193,8 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_game_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every game record, typed and tagged with its status."""
-    return classify_records(_records(spark, tables_dir))
+    """Every game record, typed and tagged with its status; the unusable ones are stored as they came."""
+    return store_parsed(classify_records(_records(spark, tables_dir)), scratch_path(spark, "game-records")).every()
 
 
 def dedupe_game_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,7 +232,7 @@ def burst_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
 _RECORDS_SQL = """
     r AS (SELECT *, string_split_regex(try(decode(value)), ' {4}') AS f FROM game_stream)"""
 
-_FIELDS_SQL = _RECORDS_SQL + """,
+FIELDS_SQL = _RECORDS_SQL + """,
     u AS (SELECT "timestamp" AS arrival, f[4] AS code, f[8] AS u, f[9] AS item,
                  CASE WHEN regexp_full_match(f[13],
                       '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
@@ -236,7 +241,7 @@ _FIELDS_SQL = _RECORDS_SQL + """,
     ok AS (SELECT * FROM u WHERE t IS NOT NULL)"""
 
 _ALERTS_SQL = f"""
-    {_FIELDS_SQL},
+    {FIELDS_SQL},
     uses AS (SELECT arrival, u, epoch_ms(t) AS ms FROM ok
              WHERE code = '11' AND item = '{PROTECTION_POTION}'),
     cand AS (SELECT u, ms, arrival,
@@ -271,7 +276,7 @@ FROM alerts GROUP BY user_name
 """
 
 LATE_ARRIVAL_REPORT_SQL = f"""
-WITH {_FIELDS_SQL},
+WITH {FIELDS_SQL},
 d AS (SELECT date_trunc('hour', t) AS hour, epoch_us(arrival) - epoch_us(t) AS us FROM ok)
 SELECT hour, count(*)::BIGINT AS records,
        count(*) FILTER (WHERE us > 60000000)::BIGINT AS late,
@@ -281,7 +286,7 @@ FROM d GROUP BY hour
 """
 
 DAILY_ITEM_USE_SQL = f"""
-WITH {_FIELDS_SQL}
+WITH {FIELDS_SQL}
 SELECT CAST(t AS DATE) AS day, item, count(*)::BIGINT AS uses, count(DISTINCT u)::BIGINT AS users
 FROM ok WHERE code = '11' GROUP BY 1, 2
 """

@@ -12,7 +12,7 @@ the hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import (field, field_count, int_or_null, ipv4_number, ipv4_text,
@@ -22,7 +22,9 @@ from ..functions.ipv4 import MAX_IPV4
 from ..operators.range_join import overlapping_ranges, range_lookup
 from ..operators.ranking import top_k
 from ..operators.sketches import approx_distinct
+from ..session import scratch_path
 from ..sinks.jdbc import dated_counts
+from ..sinks.parsed import Parsed, store_parsed
 from ..sources.tables import read_table
 
 RULE_KEYS = ["start_ip", "start_num", "end_num"]
@@ -38,23 +40,19 @@ def _lookup(facts: DataFrame, point: str, rules: DataFrame, payload: list[str],
                         rule_keys=RULE_KEYS, matched_col=matched_col)
 
 
-def parse_access_log(access: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Typed request rows, and the quarantined lines with fewer than 8 fields."""
-    with_f = access.withColumn("_f", split_fields(line_col, "|"))
-    ok = field_count("_f") >= 8
+def parse_access_log(access: DataFrame, line_col: str = "line") -> Parsed:
+    """Typed request rows; lines with fewer than 8 fields are rejected."""
     f = F.col("_f")
-    parsed = with_f.where(ok).select(
-        packed_time_micros(field(f, 0)).alias("requested_at"),
-        field(f, 1).alias("ip"),
-        ipv4_number(field(f, 1)).alias("ip_num"),
-        field(f, 2).alias("host"),
-        field(f, 3).alias("path"),
-        int_or_null(field(f, 4), "int").alias("status"),
-        int_or_null(field(f, 5), "bigint").alias("bytes"),
-        field(f, 6).alias("agent"),
-        field(f, 7).alias("referer"))
-    quarantine = with_f.where(~ok).select(line_col)
-    return parsed, quarantine
+    return Parsed(access.withColumn("_f", split_fields(line_col, "|")), field_count(f) >= 8, {
+        "requested_at": packed_time_micros(field(f, 0)),
+        "ip": field(f, 1),
+        "ip_num": ipv4_number(field(f, 1)),
+        "host": field(f, 2),
+        "path": field(f, 3),
+        "status": int_or_null(field(f, 4), "int"),
+        "bytes": int_or_null(field(f, 5), "bigint"),
+        "agent": field(f, 6),
+        "referer": field(f, 7)}, [line_col])
 
 
 def requests_per_address_text(access: DataFrame, line_col: str = "line") -> DataFrame:
@@ -97,7 +95,9 @@ def count_requests_by_province_day(access: DataFrame, rules: DataFrame,
     per_day_text = (f.select(utc_day(packed_time_prefix(field("f", 0))).alias("day"), field("f", 1).alias("ip"))
                     .where(F.col("day").isNotNull() & F.col("ip").isNotNull())
                     .groupBy("day", "ip").agg(F.count(F.lit(1)).alias("n")))
-    per_day_ip = (per_day_text.select("day", ipv4_number("ip").alias("ip_num"), "n")
+    # The n > 0 guard (always true) keeps the parse above the grouping, as in
+    # requests_per_address_text.
+    per_day_ip = (per_day_text.select("day", F.when(F.col("n") > 0, ipv4_number("ip")).alias("ip_num"), "n")
                   .where(F.col("ip_num").isNotNull()))
     located = _lookup(per_day_ip, "ip_num", rules, ["province"])
     return located.groupBy("day", "province").agg(F.sum("n").cast("long").alias("n"))
@@ -154,6 +154,34 @@ def count_hourly_requests(access: DataFrame, line_col: str = "line") -> DataFram
                                     F.count_distinct("host").alias("hosts"))
 
 
+def split_into_visits(access: DataFrame, gap_seconds: int = 1800, line_col: str = "line") -> DataFrame:
+    """``(ip_num, started_at, ended_at, requests, hosts)``: each client's requests, split at long gaps.
+
+    A request more than ``gap_seconds`` after the client's previous one starts
+    a new visit.  Two requests in one slot of that length are never so far
+    apart, so requests are first put together per client, slot and host.  Only
+    one row per client and slot is then sorted by time, which keeps a client
+    with a large share of all lines spread over the tasks.
+    """
+    f = _fields(access, line_col)
+    requests = f.where(field_count("f") >= 8).select(
+        F.unix_micros(packed_time_micros(field("f", 0))).alias("at"), ipv4_number(field("f", 1)).alias("ip_num"),
+        field("f", 2).alias("host")).where(F.col("at").isNotNull() & F.col("ip_num").isNotNull())
+    gap = gap_seconds * 1000000
+    per_host = requests.groupBy("ip_num", F.floor(F.col("at") / gap).alias("slot"), "host").agg(
+        F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
+    slots = per_host.groupBy("ip_num", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    by_slot = Window.partitionBy("ip_num").orderBy("slot")
+    before = F.lag("last").over(by_slot)
+    starts = F.when(before.isNull() | (F.col("first") - before > gap), F.col("first"))
+    visits = (slots.withColumn("starts", starts)
+              .select("ip_num", "slot", F.last("starts", ignorenulls=True).over(by_slot).alias("started")))
+    return per_host.join(visits, ["ip_num", "slot"]).groupBy("ip_num", "started").agg(
+        F.max("last").alias("ended"), F.sum("n").alias("requests"), F.count_distinct("host").alias("hosts")).select(
+        "ip_num", F.timestamp_micros("started").alias("started_at"), F.timestamp_micros("ended").alias("ended_at"),
+        "requests", "hosts")
+
+
 def summarize_rule_coverage(rules: DataFrame) -> DataFrame:
     """``(province, rules, addresses, lowest)`` with rules taken as given."""
     width = F.when(F.col("start_num") <= F.col("end_num"),
@@ -224,8 +252,9 @@ def requests_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_access_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed request rows of the access log."""
-    return parse_access_log(read_table(spark, tables_dir, "access_lines"))[0]
+    """Typed request rows of the access log, stored beside its short lines."""
+    parsed = parse_access_log(read_table(spark, tables_dir, "access_lines"))
+    return store_parsed(parsed, scratch_path(spark, "requests")).accepted()
 
 
 def dated_province_counts(spark: SparkSession, tables_dir: str, run_date: str = "2024-03-15") -> DataFrame:
@@ -233,6 +262,11 @@ def dated_province_counts(spark: SparkSession, tables_dir: str, run_date: str =
     return dated_counts(requests_by_province(spark, tables_dir), run_date)
 
 
+def client_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per client address, separated by thirty minutes without a request."""
+    return split_into_visits(read_table(spark, tables_dir, "access_lines"))
+
+
 def ip_province_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every access line with the region of its address, matched or not."""
     return lookup_every_line(read_table(spark, tables_dir, "access_lines"),
@@ -358,6 +392,19 @@ SELECT hour, count(*)::BIGINT AS requests, count(DISTINCT host)::BIGINT AS hosts
 FROM t WHERE hour IS NOT NULL GROUP BY hour
 """
 
+CLIENT_VISITS_SQL = f"""
+WITH l AS (SELECT string_split(line, chr(124)) AS f FROM access_lines),
+r AS (SELECT {ipv4_number_sql('f[2]')} AS ip_num, f[3] AS host,
+             epoch_us({packed_time_sql('f[1]')}) + CAST(substr(f[1], 15, 6) AS BIGINT) AS us
+      FROM l WHERE len(f) >= 8 AND regexp_matches(f[1], '^[0-9]{{20}}')),
+g AS (SELECT *, CASE WHEN us - lag(us) OVER w <= 1800000000 THEN 0 ELSE 1 END AS new
+      FROM r WHERE ip_num IS NOT NULL AND us IS NOT NULL WINDOW w AS (PARTITION BY ip_num ORDER BY us)),
+v AS (SELECT *, sum(new) OVER (PARTITION BY ip_num ORDER BY us) AS visit FROM g)
+SELECT ip_num, make_timestamp(min(us)) AS started_at, make_timestamp(max(us)) AS ended_at,
+       count(*)::BIGINT AS requests, count(DISTINCT host)::BIGINT AS hosts
+FROM v GROUP BY ip_num, visit
+"""
+
 IP_RULES_COVERAGE_SQL = """
 SELECT province, count(*)::BIGINT AS rules,
        sum(CASE WHEN start_num <= end_num THEN end_num - start_num + 1 ELSE 0 END)::BIGINT

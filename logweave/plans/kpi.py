@@ -12,12 +12,16 @@ so a user with a huge number of lines never reaches a join as a hot key.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import (field, field_count, int_or_null, localized_time,
                          split_fields, utc_day)
 from ..operators.sketches import approx_distinct
+from ..session import scratch_path
+from ..sinks.parsed import Parsed, store_parsed
 from ..sources.tables import read_table
 
 REGISTER = "1"
@@ -26,22 +30,19 @@ LEVEL_UP = "4"
 ITEM_USE = "11"
 
 
-def parse_game_log(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Typed events, and the quarantined lines with fewer than 4 fields."""
-    with_f = lines.withColumn("_f", split_fields(line_col, "|"))
-    ok = field_count("_f") >= 4
+def parse_game_log(lines: DataFrame, line_col: str = "line") -> Parsed:
+    """Typed events; lines with fewer than 4 fields are rejected."""
     f = F.col("_f")
     money_text = F.substring_index(field(f, 8), "/", 1)
-    parsed = with_f.where(ok).select(
-        field(f, 0).alias("event_code"),
-        localized_time(field(f, 1)).alias("event_time"),
-        field(f, 2).alias("ip"),
-        field(f, 3).alias("user_name"),
-        field(f, 4).alias("role"),
-        field(f, 5).alias("gender"),
-        int_or_null(field(f, 6), "int").alias("level"),
-        F.when(money_text.rlike(r"^[0-9]+\z"), money_text.try_cast("bigint")).alias("money"))
-    return parsed, with_f.where(~ok).select(line_col)
+    return Parsed(lines.withColumn("_f", split_fields(line_col, "|")), field_count(f) >= 4, {
+        "event_code": field(f, 0),
+        "event_time": localized_time(field(f, 1)),
+        "ip": field(f, 2),
+        "user_name": field(f, 3),
+        "role": field(f, 4),
+        "gender": field(f, 5),
+        "level": int_or_null(field(f, 6), "int"),
+        "money": F.when(money_text.rlike(r"^[0-9]+\z"), money_text.try_cast("bigint"))}, [line_col])
 
 
 def valid_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -55,11 +56,19 @@ def valid_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .withColumn("day", utc_day("event_time"))
 
 
+def in_period(events: DataFrame, start: datetime.date, days: int) -> DataFrame:
+    """The events from midnight (UTC) of ``start`` up to, not including, midnight ``days`` later."""
+    first = datetime.datetime.combine(start, datetime.time(), datetime.timezone.utc)
+    at = F.unix_seconds("event_time")
+    return events.where((at >= int(first.timestamp())) & (at < int(first.timestamp()) + days * 86400))
+
+
 def _is(code: str) -> Column:
     return F.col("event_code") == code
 
 
-def _active() -> Column:
+def is_active() -> Column:
+    """Whether an event is a registration or a login."""
     return F.col("event_code").isin(REGISTER, LOGIN)
 
 
@@ -71,7 +80,7 @@ def count_daily_new_users(events: DataFrame) -> DataFrame:
 def count_daily_active_users(events: DataFrame) -> DataFrame:
     """``(day, active_users)``: distinct users who registered or logged in."""
     return events.groupBy("day").agg(
-        F.count_distinct(F.when(_active(), F.col("user_name"))).alias("active_users"))
+        F.count_distinct(F.when(is_active(), F.col("user_name"))).alias("active_users"))
 
 
 def per_user_day(events: DataFrame) -> DataFrame:
@@ -79,7 +88,7 @@ def per_user_day(events: DataFrame) -> DataFrame:
     return events.groupBy("day", "user_name").agg(
         F.count(F.when(_is(REGISTER), 1)).alias("registers"),
         F.max(_is(LOGIN)).alias("logged_in"),
-        F.max(_active()).alias("active"))
+        F.max(is_active()).alias("active"))
 
 
 def _login_on_later_day(lag_days: int) -> Column:
@@ -146,24 +155,28 @@ def count_events_per_code_per_day(events: DataFrame) -> DataFrame:
 def count_rolling_active_users(events: DataFrame, window_days: int = 7) -> DataFrame:
     """``(day, active_users_7d)``: distinct active users in the window ending on day.
 
-    Distinct active (user, day) pairs are expanded to the ``window_days`` days
-    whose window contains them, then counted per day; days with valid lines
-    but no active user give 0.
+    An active day puts its user into the window until the user's next active
+    day or the window's end, whichever is first.  These entries and exits are
+    counted per day, and a running sum over the days gives the users inside.
+    Days with valid lines but no active user in reach give 0.
     """
-    active = events.where(_active()).select("user_name", "day").distinct()
-    spread = active.select(
-        "user_name",
-        F.explode(F.sequence(F.col("day"), F.date_add("day", window_days - 1))).alias("day"))
-    counts = spread.distinct().groupBy("day").agg(F.count(F.lit(1)).alias("n"))
-    days = events.select("day").distinct()
-    return days.join(counts, "day", "left").select(
-        "day", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("active_users_7d"))
+    per_user = events.groupBy("user_name", "day").agg(F.max(is_active()).alias("active"))
+    following = F.min(F.when(F.col("active"), F.col("day"))).over(
+        Window.partitionBy("user_name").orderBy("day").rowsBetween(1, Window.unboundedFollowing))
+    leaves = F.least(following, F.date_add("day", window_days))
+    change = [F.struct(F.col("day").alias("day"), F.col("active").cast("int").alias("by"), F.lit(True).alias("seen")),
+              F.struct(F.col("leaves").alias("day"), (-F.col("active").cast("int")).alias("by"), F.lit(False).alias("seen"))]
+    per_day = (per_user.withColumn("leaves", leaves).select(F.explode(F.array(*change)).alias("c"))
+               .groupBy(F.col("c.day").alias("day")).agg(F.sum("c.by").alias("by"), F.max("c.seen").alias("seen")))
+    # One row per calendar day is left here, so a single task can add them up.
+    inside = F.sum("by").over(Window.orderBy("day"))
+    return per_day.select("day", inside.alias("active_users_7d"), "seen").where("seen").drop("seen")
 
 
 def estimate_daily_active_users(events: DataFrame) -> DataFrame:
     """``(day, active_users_est)`` from a mergeable HLL sketch per day."""
     return events.groupBy("day").agg(
-        approx_distinct(F.when(_active(), F.col("user_name"))).alias("active_users_est"))
+        approx_distinct(F.when(is_active(), F.col("user_name"))).alias("active_users_est"))
 
 
 def build_player_profiles(events: DataFrame) -> DataFrame:
@@ -172,7 +185,7 @@ def build_player_profiles(events: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_event"),
         F.min(F.when(_is(REGISTER), F.col("event_time"))).alias("first_register"),
         F.count(F.when(_is(REGISTER), 1)).alias("registers"),
-        F.count_distinct(F.when(_active(), F.col("day"))).alias("active_days"))
+        F.count_distinct(F.when(is_active(), F.col("day"))).alias("active_days"))
 
 
 # Jobs over a folder of tables.
@@ -182,8 +195,9 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_game_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed game-log events."""
-    return parse_game_log(read_table(spark, tables_dir, "game_log"))[0]
+    """Typed game-log events, stored beside the short lines."""
+    parsed = parse_game_log(read_table(spark, tables_dir, "game_log"))
+    return store_parsed(parsed, scratch_path(spark, "game-events")).accepted()
 
 
 def daily_new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,25 +256,25 @@ def localized_time_sql(text: str) -> str:
             f"THEN try_strptime({bare}, '%Y年%m月%d日 %H:%M:%S') END)")
 
 
-_VALID_SQL = f"""
+VALID_EVENTS_SQL = f"""
     l AS (SELECT string_split(line, chr(124)) AS f FROM game_log),
     v AS (SELECT f[1] AS code, f[4] AS u, {localized_time_sql('f[2]')} AS t
           FROM l WHERE len(f) >= 4),
     e AS (SELECT code, u, t, CAST(t AS DATE) AS day FROM v WHERE t IS NOT NULL)"""
 
 DAILY_NEW_USERS_SQL = f"""
-WITH {_VALID_SQL}
+WITH {VALID_EVENTS_SQL}
 SELECT day, count(*) FILTER (WHERE code = '1')::BIGINT AS new_users FROM e GROUP BY day
 """
 
 DAILY_ACTIVE_USERS_SQL = f"""
-WITH {_VALID_SQL}
+WITH {VALID_EVENTS_SQL}
 SELECT day, count(DISTINCT u) FILTER (WHERE code IN ('1', '2'))::BIGINT AS active_users
 FROM e GROUP BY day
 """
 
 DAILY_GAME_KPIS_SQL = f"""
-WITH {_VALID_SQL},
+WITH {VALID_EVENTS_SQL},
 logins AS (SELECT DISTINCT u, day FROM e WHERE code = '2'),
 per_day AS (
   SELECT day,
@@ -280,7 +294,7 @@ SELECT day, new_users, retained, retention_rate FROM ({DAILY_GAME_KPIS_SQL})
 """
 
 DAY_N_RETENTION_SQL = f"""
-WITH {_VALID_SQL},
+WITH {VALID_EVENTS_SQL},
 logins AS (SELECT DISTINCT u, day FROM e WHERE code = '2'),
 regs AS (SELECT day, u FROM e WHERE code = '1'),
 days AS (SELECT day, count(*) AS new_users FROM regs GROUP BY day),
@@ -294,13 +308,13 @@ FROM days d CROSS JOIN lags l LEFT JOIN ret ON ret.day = d.day AND ret.lag = l.l
 """
 
 EVENTS_PER_CODE_PER_DAY_SQL = f"""
-WITH {_VALID_SQL}
+WITH {VALID_EVENTS_SQL}
 SELECT day, code AS event_code, count(*)::BIGINT AS events, count(DISTINCT u)::BIGINT AS users
 FROM e GROUP BY 1, 2
 """
 
 ROLLING_7DAY_ACTIVE_USERS_SQL = f"""
-WITH {_VALID_SQL},
+WITH {VALID_EVENTS_SQL},
 days AS (SELECT DISTINCT day FROM e),
 act AS (SELECT DISTINCT u, day FROM e WHERE code IN ('1', '2'))
 SELECT d.day, count(DISTINCT a.u)::BIGINT AS active_users_7d
@@ -309,7 +323,7 @@ GROUP BY d.day
 """
 
 PLAYER_FIRST_SEEN_SQL = f"""
-WITH {_VALID_SQL}
+WITH {VALID_EVENTS_SQL}
 SELECT u AS user_name, min(t) AS first_event, min(t) FILTER (WHERE code = '1') AS first_register,
        count(*) FILTER (WHERE code = '1')::BIGINT AS registers,
        count(DISTINCT day) FILTER (WHERE code IN ('1', '2'))::BIGINT AS active_days

@@ -21,22 +21,24 @@ from pyspark.sql import functions as F
 
 from ..functions import decimal_or_null, int_or_null, java_trim, packed_time
 from ..operators.ranking import top_n_per_group
+from ..operators.series import neighbour_pairs, occupancy
+from ..session import scratch_path
+from ..sinks.parsed import Parsed, store_parsed
 from ..sources.tables import read_table
 
 CONNECT = "1"
 
 
-def parse_station_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed rows ``(phone, station, logged_at, is_connect)`` and the quarantine.
+def parse_station_log(log: DataFrame) -> Parsed:
+    """Typed rows ``(phone, station, logged_at, is_connect)``.
 
-    Valid rows have a real 14-digit time and a flag of exactly ``0`` or ``1``.
+    Rows without a real 14-digit time or a flag of exactly ``0`` or ``1`` are rejected.
     """
-    typed = log.withColumn("_t", packed_time("logged"))
-    ok = F.col("_t").isNotNull() & F.coalesce(F.col("flag").isin("0", "1"), F.lit(False))
-    parsed = typed.where(ok).select(
-        "phone", "station", F.col("_t").alias("logged_at"),
-        (F.col("flag") == CONNECT).alias("is_connect"))
-    return parsed, typed.where(~ok).drop("_t")
+    return Parsed(log.withColumn("_t", packed_time("logged")), F.col("_t").isNotNull() & F.col("flag").isin("0", "1"), {
+        "phone": F.col("phone"),
+        "station": F.col("station"),
+        "logged_at": F.col("_t"),
+        "is_connect": F.col("flag") == CONNECT}, log.columns)
 
 
 def load_station_table(stations: DataFrame) -> DataFrame:
@@ -132,6 +134,36 @@ def find_unknown_stations(log: DataFrame, stations: DataFrame) -> DataFrame:
                                           F.count_distinct("phone").alias("phones"))
 
 
+def count_station_moves(log: DataFrame) -> DataFrame:
+    """``(from_station, to_station, moves, phones)``: how phones go from one station to the next.
+
+    A phone's connects are taken in time order; two neighbours at different
+    stations are a move, however long it takes.  Repeated rows count once.
+    """
+    connects = timed_rows(log).where(F.col("connect") & F.col("station").isNotNull())
+    pairs = neighbour_pairs(connects, ["phone"], ["seconds", "station"], F.floor(F.col("seconds") / 3600))
+    moves = pairs.select("phone", F.col("earlier.station").alias("from_station"),
+                         F.col("later.station").alias("to_station")).where("from_station <> to_station")
+    return moves.groupBy("from_station", "to_station").agg(
+        F.count(F.lit(1)).alias("moves"), F.count_distinct("phone").alias("phones"))
+
+
+def measure_station_load(log: DataFrame) -> DataFrame:
+    """``(station, hour, phones, attached_seconds, peak_phones)`` per UTC hour touched by a stay.
+
+    A stay is a connect directly followed by a disconnect of the same phone and
+    station.  Within a second disconnects come first.  Rows without a partner give no stay.
+    """
+    keys = ["phone", "station"]
+    rows = timed_rows(log).where(F.col("station").isNotNull())
+    pairs = neighbour_pairs(rows, keys, ["seconds", "connect"], F.floor(F.col("seconds") / 86400))
+    stays = pairs.where(F.col("earlier.connect") & ~F.col("later.connect")).select(
+        *keys, F.col("earlier.seconds").alias("start"), F.col("later.seconds").alias("end"))
+    return occupancy(stays, "phone", 3600, ("station",)).select(
+        "station", F.timestamp_seconds("unit").alias("hour"), F.col("visitors").alias("phones"),
+        F.col("seconds").alias("attached_seconds"), F.col("peak").alias("peak_phones"))
+
+
 # Jobs over a folder of tables.
 
 def top_dwell_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +180,18 @@ def top_dwell_stations_packed(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def parse_station_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed station-log rows with a valid time and flag."""
-    return parse_station_log(read_table(spark, tables_dir, "station_log"))[0]
+    parsed = parse_station_log(read_table(spark, tables_dir, "station_log"))
+    return store_parsed(parsed, scratch_path(spark, "attachments")).accepted()
+
+
+def station_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves between base stations as an origin-destination table."""
+    return count_station_moves(read_table(spark, tables_dir, "station_log"))
+
+
+def station_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attached phones per base station and hour."""
+    return measure_station_load(read_table(spark, tables_dir, "station_log"))
 
 
 def load_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,6 +303,35 @@ WHERE regexp_full_match(logged, '[0-9]{14}') AND try_strptime(logged, '%Y%m%d%H%
   AND flag IN ('0', '1')
 """
 
+_CONNECTS_SQL = """
+    t AS (SELECT phone, station, coalesce(flag = '1', false) AS connect,
+                 epoch(try_strptime(logged, '%Y%m%d%H%M%S'))::BIGINT AS sec
+          FROM station_log WHERE regexp_full_match(logged, '[0-9]{14}') AND station IS NOT NULL)"""
+
+STATION_FLOWS_SQL = f"""
+WITH {_CONNECTS_SQL},
+c AS (SELECT DISTINCT phone, station, sec FROM t WHERE connect AND sec IS NOT NULL),
+p AS (SELECT phone, station, lead(station) OVER (PARTITION BY phone ORDER BY sec, station) AS following FROM c)
+SELECT station AS from_station, following AS to_station, count(*)::BIGINT AS moves, count(DISTINCT phone)::BIGINT AS phones
+FROM p WHERE following <> station GROUP BY 1, 2
+"""
+
+STATION_HOURLY_LOAD_SQL = f"""
+WITH {_CONNECTS_SQL},
+m AS (SELECT DISTINCT phone, station, sec, connect FROM t WHERE sec IS NOT NULL),
+p AS (SELECT phone, station, sec AS s, connect, lead(sec) OVER w AS x, lead(connect) OVER w AS again
+      FROM m WINDOW w AS (PARTITION BY phone, station ORDER BY sec, connect)),
+d AS (SELECT phone, station, unnest(range(s // 3600, (x - 1) // 3600 + 1)) AS hour, s, x
+      FROM p WHERE connect AND NOT again),
+part AS (SELECT phone, station, hour, greatest(s, hour * 3600) AS s, least(x, (hour + 1) * 3600) AS x FROM d),
+load AS (SELECT a.station, a.hour, a.s, count(*) AS n FROM (SELECT DISTINCT station, hour, s FROM part) a
+         JOIN part b ON a.station = b.station AND a.hour = b.hour AND b.s <= a.s AND a.s < b.x GROUP BY 1, 2, 3),
+top AS (SELECT station, hour, max(n) AS n FROM load GROUP BY 1, 2)
+SELECT part.station, make_timestamp(part.hour * 3600000000) AS hour, count(DISTINCT phone)::BIGINT AS phones,
+       sum(part.x - part.s)::BIGINT AS attached_seconds, any_value(top.n)::BIGINT AS peak_phones
+FROM part JOIN top ON top.station = part.station AND top.hour = part.hour GROUP BY part.station, part.hour
+"""
+
 LOAD_STATIONS_SQL = """
 SELECT station,
        CASE WHEN regexp_full_match(lon, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')

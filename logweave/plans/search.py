@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import iso_time
+from ..session import shared_dir
 from ..sources.tables import read_table
+from .game_stream import BURST_OFFENDERS_SQL, burst_offenders
 
 LEVEL_UP = 4
 
@@ -78,8 +80,32 @@ def count_by_event_type(docs: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("docs"))
 
 
+def documents_of_users(docs: DataFrame, users: DataFrame, most_listed: int = 10_000) -> DataFrame:
+    """``(doc_id, user_name, alerts, source)`` of the documents whose ``user`` is in ``users``.
+
+    ``users`` has one row per ``user_name`` with its ``alerts``.  Up to ``most_listed``
+    names are listed in the plan and looked for among a document's quoted texts,
+    so nearly all documents are dropped before their JSON is parsed.  A document
+    with a backslash may spell a name in another way and is always parsed.
+    With more names every document is parsed; the result is the same.
+    """
+    names = [row[0] for row in users.select("user_name").limit(most_listed + 1).collect()]
+    if len(names) <= most_listed:
+        named = F.exists(F.split("source", '"', -1), lambda part: part.isin(names))
+        docs = docs.where(F.contains("source", F.lit("\\")) | named)
+    found = with_document(docs).select("doc_id", json_string(F.col("_doc"), "user").alias("user_name"), "source")
+    return found.join(users.select("user_name", "alerts"), "user_name").select("doc_id", "user_name", "alerts", "source")
+
+
 # Jobs over a folder of tables (an export of the index).
 
+def burst_offender_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents of the players that the burst detector flagged."""
+    shared_dir(spark)
+    offenders = burst_offenders(spark, tables_dir).checkpoint()
+    return documents_of_users(read_table(spark, tables_dir, "index_docs"), offenders)
+
+
 def search_events_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level-up documents by exact term."""
     return term_matches(read_table(spark, tables_dir, "index_docs"), LEVEL_UP)
@@ -116,6 +142,12 @@ COUNT_DOCS_BY_EVENT_TYPE_SQL = f"""
 SELECT {_EVENT_TYPE_SQL} AS event_type, count(*)::BIGINT AS docs FROM index_docs GROUP BY 1
 """
 
+BURST_OFFENDER_DOCUMENTS_SQL = f"""
+SELECT doc_id, user_name, alerts, source
+FROM index_docs JOIN ({BURST_OFFENDERS_SQL}) ON json_type(source, '$.user') = 'VARCHAR'
+ AND json_extract_string(source, '$.user') = user_name
+"""
+
 LOAD_INDEX_DOCS_SQL = f"""
 SELECT doc_id, {_EVENT_TYPE_SQL} AS event_type,
        CASE WHEN json_type(source, '$.user') = 'VARCHAR'

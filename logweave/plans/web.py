@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from ..functions import field, field_count, packed_time, split_fields, url_host, utc_day
 from ..operators.ranking import top_k, top_n_per_group
 from ..operators.sketches import approx_distinct
+from ..session import scratch_path
 from ..sinks.files import write_text_per_key
+from ..sinks.parsed import Parsed, store_parsed
 from ..sources.tables import read_table
 
 # Site prefixes of the prefix report: textual, case-sensitive, scheme included.
@@ -23,15 +25,13 @@ DEFAULT_PREFIXES = ("http://java.learn.example", "http://php.learn.example",
                     "http://net.learn.example")
 
 
-def parse_url_log(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Typed visits ``(visited_at, url, host)`` and the quarantined lines."""
-    with_f = lines.withColumn("_f", split_fields(line_col, "\t"))
-    ok = (field_count("_f") >= 2) & (field("_f", 1) != "")
-    visits = with_f.where(ok).select(
-        packed_time(field("_f", 0)).alias("visited_at"),
-        field("_f", 1).alias("url"),
-        url_host(field("_f", 1)).alias("host"))
-    return visits, with_f.where(~ok).select(line_col)
+def parse_url_log(lines: DataFrame, line_col: str = "line") -> Parsed:
+    """Typed visits ``(visited_at, url, host)``; lines without a URL are rejected."""
+    f = F.col("_f")
+    return Parsed(lines.withColumn("_f", split_fields(line_col, "\t")), (field_count(f) >= 2) & (field(f, 1) != ""), {
+        "visited_at": packed_time(field(f, 0)),
+        "url": field(f, 1),
+        "host": url_host(field(f, 1))}, [line_col])
 
 
 def visit_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -125,6 +125,17 @@ def write_host_folders(ranked: DataFrame, path: str) -> None:
     write_text_per_key(ranked, "host", ["rank"], value, path)
 
 
+def read_host_folders(spark: SparkSession, path: str) -> DataFrame:
+    """``(host, line_no, line)`` of the folders that ``write_host_folders`` wrote.
+
+    A line ends after its rank, so a line break inside a URL does not divide it.
+    """
+    files = spark.read.schema("value string, host string").text(path, wholetext=True)
+    lines = F.regexp_extract_all("value", F.lit(r"(?s)(.*?\t[0-9]+\t[0-9]+)\n"), F.lit(1))
+    return files.select("host", F.posexplode(lines).alias("i", "line")).select(
+        "host", (F.col("i") + 1).cast("int").alias("line_no"), "line")
+
+
 # Jobs over a folder of tables.
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,8 +143,8 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_url_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed visit rows."""
-    return parse_url_log(_lines(spark, tables_dir))[0]
+    """Typed visit rows, stored beside the lines without a URL."""
+    return store_parsed(parse_url_log(_lines(spark, tables_dir)), scratch_path(spark, "visits")).accepted()
 
 
 def top_urls_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +159,6 @@ def top_urls_per_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_urls_host_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three URLs per host, also written as one text folder per host."""
-    from ..session import scratch_path
     folder = scratch_path(spark, "top-urls-by-host")
     # The folders and the result share one pass over the log: only three rows per host are kept.
     ranked = rank_urls_per_host(_lines(spark, tables_dir)).checkpoint()
@@ -156,6 +166,13 @@ def top_urls_host_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked
 
 
+def host_folder_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of each host's folder of top URLs, as read back from the written files."""
+    folder = scratch_path(spark, "host-folders")
+    write_host_folders(rank_urls_per_host(_lines(spark, tables_dir)), folder)
+    return read_host_folders(spark, folder)
+
+
 def url_visits_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits and distinct URLs per host."""
     return count_host_visits(_lines(spark, tables_dir))
@@ -199,6 +216,10 @@ r AS (SELECT host, url, n, row_number() OVER (PARTITION BY host ORDER BY n DESC,
 SELECT host, url, n, rank::INTEGER AS rank FROM r WHERE rank <= 3
 """
 
+HOST_FOLDER_LINES_SQL = f"""
+SELECT host, rank AS line_no, url || chr(9) || n || chr(9) || rank AS line FROM ({TOP_URLS_PER_HOST_SQL})
+"""
+
 TOP_URLS_PER_PREFIX_SQL = f"""
 WITH {_VISITS_SQL},
 p AS (SELECT unnest(['{DEFAULT_PREFIXES[0]}', '{DEFAULT_PREFIXES[1]}',

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from ..functions import decode_utf8, is_utf8, word_tokens
 from ..operators.ranking import global_rank, top_k
 from ..operators.sketches import heavy_hitters
+from ..session import scratch_path
+from ..sinks.parsed import Parsed, store_parsed
 from ..sources.tables import read_table
 
 
@@ -59,18 +61,21 @@ def heavy_words(words: DataFrame, k: int = 100, min_share: float = 0.01) -> Data
     return heavy_hitters(words, "word", k=k, min_share=min_share).select("word", "n_est")
 
 
-def classify_messages(records: DataFrame) -> DataFrame:
+def classify_messages(records: DataFrame) -> Parsed:
     """``(topic, partition, offset, arrival, text, status)`` for every record.
 
-    status is ``null_value``, ``bad_utf8`` or ``ok``; text is set for ``ok`` only.
+    status is ``null_value``, ``bad_utf8`` or ``ok``; text is set for ``ok`` only, and only these pass.
     """
     status = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(~is_utf8("value"), F.lit("bad_utf8"))
               .otherwise(F.lit("ok")))
-    return records.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("arrival"),
-        F.when(status == "ok", F.col("value").cast("string")).alias("text"),
-        status.alias("status"))
+    return Parsed(records, status == "ok", {
+        "topic": F.col("topic"),
+        "partition": F.col("partition"),
+        "offset": F.col("offset"),
+        "arrival": F.col("timestamp"),
+        "text": F.when(status == "ok", F.col("value").cast("string")),
+        "status": status}, records.columns)
 
 
 # Jobs over a folder of tables.
@@ -101,8 +106,9 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message record, decoded and tagged ok / null_value / bad_utf8."""
-    return classify_messages(read_table(spark, tables_dir, "text_messages"))
+    """Every message record, decoded and tagged ok / null_value / bad_utf8; bad ones are stored as they came."""
+    parsed = classify_messages(read_table(spark, tables_dir, "text_messages"))
+    return store_parsed(parsed, scratch_path(spark, "messages")).every()
 
 
 # Reference SQL (DuckDB dialect).  DuckDB cannot decode invalid UTF-8 with

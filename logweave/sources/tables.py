@@ -14,6 +14,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def existing_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in name order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write finished (they hold ``_SUCCESS``), in name order."""
+    return [mark.removesuffix("/_SUCCESS") for mark in existing_folders(spark, f"{pattern}/_SUCCESS")]
+
+
 def read_lines(spark: SparkSession, path: str, line_col: str = "line") -> DataFrame:
     """One row per line of a text file or of every file in a folder.
 

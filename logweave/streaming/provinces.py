@@ -31,8 +31,12 @@ def province_counts(lines: DataFrame, rules: DataFrame, line_col: str = "line")
 def run_province_counts(lines: DataFrame, rules: DataFrame, output: str, checkpoint: str,
                         trigger: dict | None = None):
     """Emit every updated province after each batch into ``output``."""
-    writer = runner.batch_folder_writer(output)
-    return runner.start(province_counts(lines, rules), checkpoint, writer, "update", trigger)
+    return runner.start(province_counts(lines, rules), checkpoint, province_table(output).writer(), "update", trigger)
+
+
+def province_table(output: str) -> runner.RunningTable:
+    """The stored running counts per province."""
+    return runner.RunningTable(output, ("province",), ("n",))
 
 
 def stream_requests_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,8 +44,5 @@ def stream_requests_by_province(spark: SparkSession, tables_dir: str) -> DataFra
     lines = stream_table(spark, f"{tables_dir.rstrip('/')}/access_lines.parquet", LINE_SCHEMA)
     rules = read_table(spark, tables_dir, "ip_rules")
     out, ckpt = scratch_path(spark, "province-counts"), scratch_path(spark, "province-ckpt")
-    query = run_province_counts(lines, rules, out, ckpt)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return runner.latest_per_key(spark, out, ["province"], ["n"])
+    runner.finish(run_province_counts(lines, rules, out, ckpt))
+    return province_table(out).read(spark)

@@ -10,13 +10,16 @@ so a restarted query resumes without losing or double counting records.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import floor_to_seconds
 from ..plans.words import explode_words, message_text
 from ..session import scratch_path
-from ..sources.streams import RECORD_SCHEMA, stream_table
+from ..sources.streams import RECORD_SCHEMA, stream_agent_events, stream_table
 from . import runner
 
 BATCH_SECONDS = 5
@@ -63,11 +66,37 @@ def run_running_word_count(lines: DataFrame, output: str, checkpoint: str,
                            show_rows: int | None = None):
     """Running word totals of a stream of lines; every updated key after each batch."""
     tokens = explode_words(lines, text_col)
-    writer = runner.batch_folder_writer(output, None,
-                                        preview(show_rows) if show_rows else None)
+    writer = word_table(output).writer(preview(show_rows) if show_rows else None)
     return runner.start(running_counts(tokens), checkpoint, writer, "update", trigger)
 
 
+def word_table(output: str) -> runner.RunningTable:
+    """The stored running totals per word."""
+    return runner.RunningTable(output, ("word",), ("n",))
+
+
+def store_lines(lines: DataFrame, store: str, trigger: dict | None = None):
+    """Write a stream's lines to new folders below ``store`` as they arrive.
+
+    A socket cannot send its lines again, so they are stored before anything
+    counts them.  Each run has its own folders and stream position: a restarted
+    run goes on with what the sender sends next and leaves the lines before it alone.
+    """
+    run = uuid.uuid4().hex
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(f"{store}/{run}-{batch_id}")
+
+    return runner.start(lines, f"{store}/_positions/{run}", write, "append", trigger)
+
+
+def run_stored_word_count(spark: SparkSession, store: str, output: str, checkpoint: str,
+                          trigger: dict | None = None, show_rows: int | None = None):
+    """Running word totals of the lines that ``store_lines`` keeps; each line counts once, whatever restarts."""
+    lines = stream_table(spark, f"{store}/*", T.StructType([T.StructField("text", T.StringType())]))
+    return run_running_word_count(lines, output, checkpoint, "text", trigger, show_rows)
+
+
 def batch_counts_table(spark: SparkSession, output: str) -> DataFrame:
     """``(batch_start, word, n)`` from the per-batch log, intervals split across
     micro-batches added back together."""
@@ -76,7 +105,7 @@ def batch_counts_table(spark: SparkSession, output: str) -> DataFrame:
 
 def running_counts_table(spark: SparkSession, output: str) -> DataFrame:
     """``(word, n)``: the latest total of every word."""
-    return runner.latest_per_key(spark, output, ["word"], ["n"])
+    return word_table(output).read(spark)
 
 
 def _replay(spark: SparkSession, tables_dir: str, body_col: str = "value") -> DataFrame:
@@ -85,35 +114,28 @@ def _replay(spark: SparkSession, tables_dir: str, body_col: str = "value") -> Da
     return message_text(records, body_col, keep=("timestamp", "topic"))
 
 
-def _finish(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 # Jobs over a folder of tables: the message table replayed as a stream.
 
 def socket_batch_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words counted within each 5-second interval of arrival."""
     out, ckpt = scratch_path(spark, "batch-words"), scratch_path(spark, "batch-words-ckpt")
-    _finish(run_batch_word_count(_replay(spark, tables_dir), out, ckpt))
+    runner.finish(run_batch_word_count(_replay(spark, tables_dir), out, ckpt))
     return batch_counts_table(spark, out)
 
 
-def agent_batch_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same per-interval counts from agent events whose body is the record value."""
-    records = stream_table(spark, f"{tables_dir.rstrip('/')}/text_messages.parquet",
-                           RECORD_SCHEMA)
-    lines = message_text(records, "value", keep=("timestamp",))
+def agent_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The same per-interval counts from the files that a log agent completed in ``folder``."""
+    lines = message_text(stream_agent_events(spark, folder), "body", keep=("timestamp",))
     out, ckpt = scratch_path(spark, "agent-words"), scratch_path(spark, "agent-words-ckpt")
-    _finish(run_batch_word_count(lines, out, ckpt))
+    runner.finish(run_batch_word_count(lines, out, ckpt))
     return batch_counts_table(spark, out)
 
 
 def socket_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running word totals after the whole stream has been read."""
-    out, ckpt = scratch_path(spark, "running-words"), scratch_path(spark, "running-words-ckpt")
-    _finish(run_running_word_count(_replay(spark, tables_dir), out, ckpt))
+    store, out, ckpt = (scratch_path(spark, name) for name in ("lines", "running-words", "running-words-ckpt"))
+    runner.finish(store_lines(_replay(spark, tables_dir).select("text"), store))
+    runner.finish(run_stored_word_count(spark, store, out, ckpt))
     return running_counts_table(spark, out)
 
 
@@ -121,5 +143,5 @@ def topic_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running word totals of the topics ``chat`` and ``notes``."""
     lines = _replay(spark, tables_dir).where(F.col("topic").isin("chat", "notes"))
     out, ckpt = scratch_path(spark, "topic-words"), scratch_path(spark, "topic-words-ckpt")
-    _finish(run_running_word_count(lines, out, ckpt))
+    runner.finish(run_running_word_count(lines, out, ckpt))
     return running_counts_table(spark, out)

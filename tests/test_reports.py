@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from logweave.plans import game_stream, geo, kpi, mobility, people, search, web, words
+from logweave.plans import game_archive, game_stream, geo, kpi, mobility, people, players, search, web, words
 from logweave.streaming import game_events, provinces
 
 CASES = [
@@ -71,6 +71,17 @@ CASES = [
      geo.REQUESTS_BY_PROVINCE_SQL),
     ("running_event_code_counts", game_events.running_event_code_counts,
      game_events.RUNNING_EVENT_CODE_COUNTS_SQL),
+    ("live_player_status", game_events.live_player_status, game_events.LIVE_PLAYER_STATUS_SQL),
+    ("archive_game_log_by_day", game_archive.archive_game_log_by_day, game_archive.ARCHIVE_GAME_LOG_BY_DAY_SQL),
+    ("daily_online_players", players.daily_online_players, players.DAILY_ONLINE_PLAYERS_SQL),
+    ("daily_user_growth", players.daily_user_growth, players.DAILY_USER_GROWTH_SQL),
+    ("registration_funnel", players.registration_funnel, players.REGISTRATION_FUNNEL_SQL),
+    ("distant_login_alerts", players.distant_login_alerts, players.DISTANT_LOGIN_ALERTS_SQL),
+    ("client_visits", geo.client_visits, geo.CLIENT_VISITS_SQL),
+    ("station_flows", mobility.station_flows, mobility.STATION_FLOWS_SQL),
+    ("station_hourly_load", mobility.station_hourly_load, mobility.STATION_HOURLY_LOAD_SQL),
+    ("burst_offender_documents", search.burst_offender_documents, search.BURST_OFFENDER_DOCUMENTS_SQL),
+    ("host_folder_lines", web.host_folder_lines, web.HOST_FOLDER_LINES_SQL),
 ]
 
 
@@ -91,10 +102,4 @@ def test_report_on_odd_rows(spark, name, job, sql):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
-    try:
-        df = job(spark, odd)
-    except Exception as exc:  # overlapping ranges are a documented failure
-        if "overlap" in str(exc):
-            pytest.skip("odd range table overlaps")
-        raise
-    assert_same(df, sql, odd)
+    assert_same(job(spark, odd), sql, odd)

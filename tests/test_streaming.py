@@ -150,3 +150,75 @@ def test_burst_stream_over_several_batches_equals_the_table(spark, tables_mid, s
     last = records.agg({"timestamp": "max"}).first()[0]
     batch = {row for row in game_stream.find_bursts(records).collect() if row.window_end <= last}
     assert batch and set(game_events.burst_alerts_table(spark, out).collect()) == batch
+
+
+def test_old_batches_are_folded_and_no_longer_read(spark, scratch):
+    table = runner.RunningTable(scratch, ("k",), ("n",), fold_every=4)
+    write = table.writer()
+    for batch_id in range(10):
+        write(spark.createDataFrame([("all", batch_id), (f"k{batch_id % 3}", batch_id)], "k string, n int"), batch_id)
+        if batch_id == 7:
+            # A batch that is run again replaces its rows and its snapshot.
+            write(spark.createDataFrame([("all", 70), ("k1", 7)], "k string, n int"), batch_id)
+    assert dict(table.read(spark).collect()) == {"all": 9, "k0": 9, "k1": 7, "k2": 8}
+    folders = {os.path.basename(os.path.dirname(name)) for name in table.read(spark).inputFiles()}
+    assert folders == {"7", "batch_id=8", "batch_id=9"}
+
+
+def test_a_late_batch_reads_only_the_hours_it_touches(spark, scratch):
+    source, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(source)
+    read = []
+
+    def write(alerts, cleared, batch_id):
+        read.append({name.split("/hour=")[1].split("/")[0] for name in alerts.inputFiles()})
+
+    # One batch per hour, then one that brings a late use of the second hour.
+    for i, uses in enumerate([[(3600 * hour + 60, 0)] for hour in range(6)] + [[(3700, 0), (3600 * 5 + 90, 0)]]):
+        _uses_file(os.path.join(source, f"{i}.parquet"), uses)
+        game_events.run_burst_detector(stream_table(spark, source, RECORD_SCHEMA), out, ckpt, write).awaitTermination()
+    first = int(T0.replace(tzinfo=datetime.timezone.utc).timestamp()) // 3600 + 10
+    assert read[5] == {str(first + 4), str(first + 5)}
+    assert read[6] == {str(first + 1), str(first + 5)}
+
+
+def test_socket_totals_survive_a_restart(spark, scratch):
+    store, out, ckpt = (os.path.join(scratch, d) for d in ("store", "out", "ckpt"))
+    # Made-up lines; each file stands for what the socket sends during one run.
+    sent = [["a b", "b  c"], ["a", "d", "c c "], ["b"]]
+    for i, lines in enumerate(sent):
+        folder = os.path.join(scratch, f"run{i}")
+        _records_file_of(folder, lines)
+        received = word_counts.message_text(stream_table(spark, folder, RECORD_SCHEMA))
+        runner.finish(word_counts.store_lines(received, store))
+        if i != 1:  # the second run stops before it has counted what it stored
+            runner.finish(word_counts.run_stored_word_count(spark, store, out, ckpt))
+    assert dict(word_counts.running_counts_table(spark, out).collect()) == _tokens(sum(sent, []))
+
+
+def _records_file_of(folder, lines):
+    os.makedirs(folder)
+    _records_file(os.path.join(folder, "lines.parquet"), lines)
+
+
+def _status_records(path, rows):
+    """Made-up records of (event code, user, payload seconds); all arrive together."""
+    texts = []
+    for code, user, seconds in rows:
+        fields = [""] * 13
+        fields[3], fields[7], fields[12] = code, user, str(T0 + datetime.timedelta(seconds=seconds))
+        texts.append("    ".join(fields))
+    _records_file(path, texts)
+
+
+def test_player_status_follows_payload_time_over_restarts(spark, scratch):
+    source, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(source)
+    batches = [[("2", "ann", 10), ("3", "bob", 50), ("8", "cat", 5)], [("3", "ann", 5), ("1", "bob", 50), ("8", "bob", 60)],
+               [("3", "ann", 20), ("8", "cat", 1)]]
+    for i, rows in enumerate(batches):
+        _status_records(os.path.join(source, f"{i}.parquet"), rows)
+        runner.finish(game_events.run_player_status(stream_table(spark, source, RECORD_SCHEMA), out, ckpt))
+    got = {r.user_name: (r.online, r.since and r.since.second, r.last_seen.second)
+           for r in game_events.status_table(out).read(spark).collect()}
+    assert got == {"ann": (False, 20, 20), "bob": (True, 50, 0), "cat": (None, None, 5)}
