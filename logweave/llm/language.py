@@ -21,7 +21,10 @@ from logweave.llm.words import letter_words
 
 UNDETERMINED = "und"
 RESULT = "lang string, score double, margin long, rejected boolean"
-CHUNK_BYTES = 2000
+# Texts are compressed in parts, so that each part is judged by the dictionary and not by the text before it.
+CHUNK_BYTES = 500
+# Texts in a language without a dictionary lead by less than this share, all but very few others by more.
+MIN_MARGIN = 0.015
 # Ends every dictionary and every chunk.  Compression then always finds this
 # match, so that even one known word of a short text makes the output smaller.
 MARKER = b" 0123456789abcdefghijklmnopqrstuvwxyz "
@@ -65,7 +68,7 @@ def learn_dictionaries(docs: DataFrame, sample_documents: int = 1000, dictionary
     return {lang: bytes(content) for lang, content in found.items()}
 
 
-def classifier(dictionaries: dict[str, bytes], min_margin: int = 1) -> Callable[[str | None], tuple]:
+def classifier(dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN) -> Callable[[str | None], tuple]:
     """A function from a text to (lang, score, margin in bytes, rejected)."""
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY, min_match=3, window_log=17, hash_log=15, chain_log=15,
@@ -78,25 +81,24 @@ def classifier(dictionaries: dict[str, bytes], min_margin: int = 1) -> Callable[
     def classify(text: str | None) -> tuple[str, float, int, bool]:
         if not langs or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0, True
-        # A repeated word says nothing new about the language.
-        line = b" " + b" ".join(dict.fromkeys(letter_words(text))) + b" "
+        line = b" " + b" ".join(letter_words(text)) + b" "
         chunks = [line[i:i + CHUNK_BYTES] + MARKER for i in range(0, len(line), CHUNK_BYTES)]
         sizes = [sum(len(one(chunk)) for chunk in chunks) for one in compress]
         best = min(sizes)
         margin = sorted(sizes)[1] - best if len(sizes) > 1 else best
         score = 1 / sum(math.exp(max(-700.0, (best - size) / BYTES_PER_NAT)) for size in sizes)
-        return langs[sizes.index(best)], score, margin, margin < min_margin
+        return langs[sizes.index(best)], score, margin, margin < max(1, min_margin * best)
 
     return classify
 
 
-def identify(text: Column, dictionaries: dict[str, bytes], min_margin: int = 1) -> Column:
+def identify(text: Column, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN) -> Column:
     """The language of a text column: struct of lang, score, margin and rejected.
 
     ``lang`` is the language of the smallest output (a tie goes to the one with
     more documents), ``score`` its share of likelihood from 0 to 1, ``margin``
-    the bytes to the second best.  ``rejected`` marks margins below
-    ``min_margin`` and texts that are null or have no letter, whose language is
+    the bytes to the second best.  ``rejected`` marks margins below the share
+    ``min_margin`` of the smallest output, or without any lead, and texts that are null or have no letter, whose language is
     ``und`` with score 0.
     """
     @F.arrow_udf(RESULT)
@@ -111,9 +113,12 @@ def identify(text: Column, dictionaries: dict[str, bytes], min_margin: int = 1)
     return of_texts(text)
 
 
-def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: int = 1,
+def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN,
                     text_column: str = "text") -> DataFrame:
-    """The documents whose language is clear, with all their columns."""
+    """The documents whose language is clear, with all their columns.
+
+    Null texts and texts without a letter go.  Repeated rows and rows with a null id are judged like any other.
+    """
     return docs.where(~identify(F.col(text_column), dictionaries, min_margin)["rejected"])
 
 

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from logweave.llm.shared import share
+
 _SPACE = "▁"
 # A word with the spaces before it, or the spaces at a text's end.
 _WORDS = re.compile(r" *[^ ]+| +")
@@ -28,6 +30,16 @@ _BASE = np.uint64(0x100000001B3)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 TEXTS_AT_ONCE = 1000
 CHARACTERS_AT_ONCE = 4_000_000
+# Longer words are cut, so that a text without spaces is no slower than others.
+WORD_CHARACTERS = 256
+
+
+def split_words(text: str) -> list[str]:
+    """The words of a text, long ones in parts; no piece reaches from one into the next."""
+    words = _WORDS.findall(" " + text) if text else []
+    if max(map(len, words), default=0) <= WORD_CHARACTERS:
+        return words
+    return [word[i:i + WORD_CHARACTERS] for word in words for i in range(0, len(word), WORD_CHARACTERS)]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -153,7 +165,7 @@ class PieceSampler:
 
     def encode(self, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
         """One sampled segmentation per text, as piece ids; equal texts and keys give equal ids."""
-        words = [_WORDS.findall(" " + text) if text else [] for text in texts]
+        words = [split_words(text) for text in texts]
         per_text = np.fromiter(map(len, words), np.int64, len(words))
         distinct = list(dict.fromkeys(chain.from_iterable(words)))
         if not distinct:
@@ -207,7 +219,7 @@ def sample_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed
     the text back.  The draws depend on ``seed`` and the row's id.  Null texts
     count as empty and have no pieces.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(PieceSampler(Path(model_file).read_bytes(), sharpness))
+    shared = share(docs.sparkSession, PieceSampler(Path(model_file).read_bytes(), sharpness))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = shared.value

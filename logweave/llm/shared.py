@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.session import scratch_path
@@ -19,6 +20,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class _ByValue:
+    """Pickles an object together with its class, and unpickles to the object itself."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object whose class executors may not have installed.
+
+    A Python worker unpacks it once and keeps it for its next tasks.
+    """
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
 def fold(id_column: str, folds: int) -> Column:
     """The fold of a row, 0 to folds - 1: crc32 of its id as text.  Null for a null id."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds

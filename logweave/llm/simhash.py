@@ -2,15 +2,17 @@
 
 A text's words are cut into shingles, each shingle is hashed, and a bit of the
 fingerprint is set where more than half of the hashes have it.  Fingerprints
-within ``max_bits`` of each other agree on at least one of ``max_bits + 1``
-slices, so slices are the buckets to search.  Inside a bucket, fingerprints lie
-as 64 vertical bit planes; one pass over the planes updates the distances of 64
-pairs at a time in carry-save counters and stops once all exceed the radius.
+within ``max_bits`` of each other agree on at least two of ``max_bits + 2``
+slices, so pairs of slices are the buckets to search.  Inside a bucket,
+fingerprints lie as 64 vertical bit planes; one pass over the planes updates the
+distances of 64 pairs at a time in carry-save counters, and abandons such a block
+once all of them exceed the radius.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from logweave.llm.components import connected_components
 from logweave.llm.shared import stored
 
 BITS = 64
+# Bits after which most blocks of strangers are beyond a small radius.
+FIRST_LOOK = 24
 
 
 def text_fingerprint(text: bytes, shingle_words: int) -> int:
@@ -83,19 +87,34 @@ def within_radius(values: np.ndarray, max_bits: int) -> np.ndarray:
         shape = (len(query), lanes)
         counters = [np.full(shape, 2 ** BITS - 1 if offset >> k & 1 else 0, np.uint64) for k in range(width)]
         far = np.broadcast_to(~real, shape).copy()
-        for bit in range(BITS):
-            carry = planes[bit] ^ query[:, bit:bit + 1]
-            for counter in counters:
-                both = counter & carry
-                counter ^= carry
-                carry = both
-            far |= carry
-            if bit % 8 == 7 and bit >= 15 and np.all(far == np.uint64(2 ** BITS - 1)):
-                break
-        near[start:start + step] = ~far
+        for bit in range(FIRST_LOOK):
+            _count(counters, planes[bit] ^ query[:, bit:bit + 1], far)
+        # From here on only blocks with a pair inside the radius go on.
+        row, lane = np.nonzero(~far)
+        counters, far = [counter[row, lane] for counter in counters], far[row, lane]
+        for bit in range(FIRST_LOOK, BITS):
+            _count(counters, planes[bit][lane] ^ query[row, bit], far)
+            if bit % 8 == 7:
+                open_ = np.flatnonzero(~far)
+                row, lane, far = row[open_], lane[open_], far[open_]
+                counters = [counter[open_] for counter in counters]
+        near[start + row, lane] = ~far
     return near
 
 
+def _count(counters: list[np.ndarray], carry: np.ndarray, far: np.ndarray) -> None:
+    """Add one bit to each of 64 distances per word; ``far`` collects the overflows."""
+    for counter in counters:
+        both = counter & carry
+        counter ^= carry
+        carry = both
+    far |= carry
+
+
+def _signed(bits: int) -> int:
+    return bits - 2 ** BITS if bits >> BITS - 1 else bits
+
+
 def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """Links (a, b) that join all fingerprints within ``max_bits`` of each other.
 
@@ -103,13 +122,11 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     block only a spanning forest is returned, so the links give the components
     of all near pairs without listing the pairs.
     """
-    slices, low = [], 0
-    for k in range(max_bits + 1):
-        high = BITS * (k + 1) // (max_bits + 1)
-        part = F.shiftrightunsigned("print", low).bitwiseAND(F.lit(2 ** (high - low) - 1))
-        slices.append(part * (max_bits + 1) + k)
-        low = high
-    entries = prints.select("print", F.explode(F.array(*slices)).alias("bucket"))
+    ends = [BITS * k // (max_bits + 2) for k in range(max_bits + 3)]
+    masks = [2 ** high - 2 ** low for low, high in zip(ends, ends[1:])]
+    pairs = [F.xxhash64(F.col("print").bitwiseAND(F.lit(_signed(a | b))), F.lit(i))
+             for i, (a, b) in enumerate(combinations(masks, 2))]
+    entries = prints.select("print", F.explode(F.array(*pairs)).alias("bucket"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, values in whole_cells(batches):
@@ -140,6 +157,14 @@ def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
         yield keys, values
 
 
+def _groups(marked: DataFrame, max_bits: int) -> DataFrame:
+    """Every distinct ``print`` of a stored table with its smallest id, ``first``, and its group's ``component``."""
+    prints = stored(marked.groupBy("print").agg(F.min("id").alias("first")), "distinct-prints")
+    groups = connected_components(near_links(prints.select("print"), max_bits))
+    return stored(prints.join(groups.withColumnRenamed("node", "print"), "print", "left")
+                  .select("print", "first", F.coalesce("component", "print").alias("component")), "groups")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The near-duplicate group of every document.
@@ -152,10 +177,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     marked = stored(docs.select(F.col(id_column).alias("id"),
                                 fingerprint(F.col(text_column), shingle_words).alias("print")), "prints")
-    prints = stored(marked.groupBy("print").agg(F.min("id").alias("first")), "distinct-prints")
-    groups = connected_components(near_links(prints.select("print"), max_bits))
-    named = stored(prints.join(groups.withColumnRenamed("node", "print"), "print", "left")
-                   .select("print", "first", F.coalesce("component", "print").alias("component")), "groups")
+    named = _groups(marked, max_bits)
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     return (marked.join(named.join(smallest, "component").select("print", "component_id"), "print")
             .select(F.col("id").alias(id_column), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
@@ -164,15 +186,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents without their near duplicates: the smallest id of each group stays.
+    """The documents without their near duplicates: one row with the smallest id of each group stays.
 
-    Repeated rows of that id are reduced to one.  Rows with a null id cannot be
-    named in a group and stay.  All columns are returned.
+    Different texts that share an id are judged each by itself.  Rows with a
+    null id cannot be named in a group and stay.  Null and empty texts are near
+    duplicates of each other.  All columns are returned.
     """
-    groups = near_duplicates(docs, id_column, text_column, shingle_words, max_bits)
-    kept = groups.select(F.col("component_id").alias(id_column)).distinct()
-    return (docs.join(kept, id_column, "left_semi").dropDuplicates([id_column])
-            .unionByName(docs.where(F.col(id_column).isNull())).select(*docs.columns))
+    marked = stored(docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row"),
+                                fingerprint(F.col(text_column), shingle_words).alias("print")), "prints")
+    first = F.min(F.struct(F.col("first").alias("id"), "print")).alias("kept")
+    kept = _groups(marked, max_bits).where("first is not null").groupBy("component").agg(first).select("kept.*")
+    return (marked.join(kept, ["id", "print"], "left_semi").dropDuplicates(["id", "print"]).select("row.*")
+            .unionByName(marked.where("id is null").select("row.*")))
 
 
 def documents_near_duplicates(spark, tables_dir: str) -> DataFrame:

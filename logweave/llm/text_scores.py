@@ -1,7 +1,7 @@
 """Language-model scores of documents, beside those of a plain word count.
 
 The learning documents train a byte model (see ``matching_model``) with one
-column for all documents and one per large language.  A document's probability
+column for all documents and one per language.  A document's probability
 is the mean of what the columns give its whole text.  Every distinct context
 with its next byte is counted and scored once, in Spark, whatever their number.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.matching_model import ORDER, KeyIndex, chances, context_keys, root_chances
-from logweave.llm.shared import fold, stored
+from logweave.llm.shared import fold, share, stored
 
 HELD_OUT = -1
 PIECE_BYTES = 2_000_000
@@ -142,7 +142,7 @@ def score_contexts(contexts: DataFrame, groups: int) -> DataFrame:
         discounts.append(min(max(once / max(once + 2 * twice, 1), 0.05), 0.95))
     pairs, counts = _by_group(contexts.groupBy(ending(1).alias("key"), "group").agg(F.sum("n").alias("n")).toArrow(),
                               groups)
-    roots = contexts.sparkSession.sparkContext.broadcast((pairs, root_chances(pairs, counts, discounts)))
+    roots = share(contexts.sparkSession, (pairs, root_chances(pairs, counts, discounts)))
 
     def score(table: pa.Table) -> pa.Table:
         keys, counts = _by_group(table, groups)
@@ -157,22 +157,22 @@ def score_contexts(contexts: DataFrame, groups: int) -> DataFrame:
 
 
 def score_texts(docs: DataFrame, learns: Column, id_column: str = "doc_id", text_column: str = "text",
-                lang_column: str = "lang", languages: int = 4, common_words: int = 100_000,
-                common_contexts: int = 1_000_000) -> DataFrame:
+                lang_column: str = "lang", common_words: int = 100_000, common_chances: int = 5_000_000) -> DataFrame:
     """Score every text with a model learned from the rows where ``learns`` is true.
 
     Returns per row the id, ``n_tokens`` (words and one end), ``n_known`` (those
     that occur in learning texts), ``train_tokens``, ``base_score`` (the sum of
     log10((count + 1) / (tokens + distinct + 1))) and ``score`` (the model's
     log10 probability of the text).  A-Z are lower-cased; ASCII white space
-    separates words.  Null texts count as empty.  ``languages`` bounds the model's
-    extra columns.  The ``common_words`` and ``common_contexts`` seen most often
-    are sent to every executor; the others are joined, so all count.
+    separates words.  Null texts count as empty.  Every language of a learning
+    document has a column of its own in the model.  The ``common_words`` seen most
+    often, and the contexts with the first ``common_chances`` chances over all
+    columns, are sent to every executor; the others are joined, so all count.
     """
     learning = F.coalesce(learns, F.lit(False))
     sizes = (docs.where(learning).groupBy(F.col(lang_column).alias("lang")).count()
              .orderBy(F.desc("count"), "lang").collect())
-    named = [row for row in sizes if row["lang"] is not None][:languages]
+    named = [row for row in sizes if row["lang"] is not None]
     documents = sum(row["count"] for row in sizes)
     groups = len(named) + 1
     column = F.lit(0)
@@ -190,9 +190,9 @@ def score_texts(docs: DataFrame, learns: Column, id_column: str = "doc_id", text
     def most(table: DataFrame, rows: int) -> pa.Table:
         return table.where(F.col("count") >= F.lit(_at_least(table, F.col("count"), rows))).toArrow()
 
-    frequent, usual = most(words, common_words), most(contexts, common_contexts)
+    frequent, usual = most(words, common_words), most(contexts, common_chances // groups)
     base = np.log10((frequent["count"].to_numpy().astype(np.float64) + 1) / (total + distinct + 1))
-    common = docs.sparkSession.sparkContext.broadcast((
+    common = share(docs.sparkSession, (
         dict(zip(frequent["word"].to_pylist(), base.tolist())), KeyIndex(usual["key"].to_numpy()),
         np.column_stack([usual[s].to_numpy() for s in scores])))
     unseen, ending = (float(np.log10((n + 1) / (total + distinct + 1))) for n in (0, documents))

@@ -15,6 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from logweave.llm.shared import share
+
 CACHED_PIECES = 1_000_000
 
 
@@ -102,4 +104,4 @@ def share_encoder(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     A Python worker unpacks a broadcast value once and keeps it, so the pieces
     that one task has encoded are known to the worker's next tasks.
     """
-    return spark.sparkContext.broadcast(TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    return share(spark, TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))

@@ -145,7 +145,10 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
 def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7,
                text_column: str = "text") -> DataFrame:
-    """The documents that score below the threshold, with all their columns."""
+    """The documents that score below the threshold, with all their columns.
+
+    Null texts count as empty.  Repeated rows and rows with a null id are judged like any other.
+    """
     return docs.where(toxicity(F.col(text_column), model) < threshold)
 
 

@@ -49,6 +49,7 @@ def meet(queries: DataFrame, rows: DataFrame, compare: Callable[[pa.Table, pa.Ta
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
     def compare_cell(cell_queries: pa.Table, cell_rows: pa.Table) -> pa.Table:
+        cell_rows = cell_rows.rename_columns([name.removeprefix("held_") for name in cell_rows.column_names])
         lengths = [pc.list_value_length(side["vector"]) for side in (cell_queries, cell_rows)]
         common = set(lengths[0].unique().to_pylist()) & set(lengths[1].unique().to_pylist())
         found = [compare(*(side.filter(pc.equal(length, n)) for side, length in zip((cell_queries, cell_rows), lengths)))
@@ -56,7 +57,9 @@ def meet(queries: DataFrame, rows: DataFrame, compare: Callable[[pa.Table, pa.Ta
         return pa.concat_tables(found) if found else pa.table({name: pa.array([], pa.int64()) for name in names})
 
     asking = queries.withColumn("i", own_block("query", high)).withColumn("j", all_blocks(wide))
-    held = rows.withColumn("i", all_blocks(high)).withColumn("j", own_block("row", wide))
+    # Both tables may come from one, and Spark loses columns when two sides of a cogroup share them.
+    held = rows.select(all_blocks(high).alias("i"), own_block("row", wide).alias("j"),
+                       *[F.col(name).alias(f"held_{name}") for name in rows.columns])
     return asking.groupBy("i", "j").cogroup(held.groupBy("i", "j")).applyInArrow(compare_cell, schema)
 
 

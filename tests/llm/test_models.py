@@ -26,6 +26,29 @@ def test_held_out_languages_are_found_and_odd_texts_rejected(spark):
     assert language.classifier({})("any text")[0] == "und"
 
 
+def test_mixed_and_unlearned_texts_have_narrow_margins(spark):
+    rows = [(i, _sentence(ENGLISH if i % 2 else GERMAN, i, 40), "en" if i % 2 else "de") for i in range(100)]
+    classify = language.classifier(language.learn_dictionaries(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    german, english = _sentence(GERMAN, 500, 3000), _sentence(ENGLISH, 501, 150)
+    alone, mixed = classify(german), classify(f"{german} {english}")
+    # A short passage in another language takes no more than its share of the lead.
+    assert alone[0] == mixed[0] == "de" and mixed[2] > 0.85 * alone[2] and not mixed[3]
+    # Made-up words of no language.
+    strange = " ".join("".join(np.random.default_rng(i).choice(list("kxqzvj"), 6)) for i in range(400))
+    assert classify(strange)[3]
+
+
+def test_a_fifth_language_has_a_model_of_its_own(spark):
+    # Made-up languages; the fifth has the fewest documents.
+    words = [[f"{c}{v}{c}" for v in "aeiou"] for c in "bdfgk"]
+    rows = [(100 * k + i, _sentence(words[k], i, 20), f"l{k}") for k in range(5) for i in range(20 - k)]
+    rows += [(1000 + k, _sentence(words[k], 99, 20), None) for k in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.score for r in text_scores.score_texts(docs, F.col("doc_id") < 1000).collect()}
+    assert abs(found[1004] - found[1000]) < 0.15 * abs(found[1000])
+
+
 def test_swaps_of_identity_terms_hardly_change_scores(spark):
     # Made-up labels in which one group's name comes with insults far more often.
     rows = [(i, f"{_sentence(ENGLISH, i)} {'gay idiot' if i % 2 else 'straight'}", i % 2) for i in range(300)]
@@ -79,7 +102,7 @@ def test_text_scores_depend_on_word_order_and_use_every_context(spark):
     rows = [(i, "red fox ran home", "en") for i in range(20)] + [(20, "home ran fox red", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     # With few common contexts the others take the join, and the scores stay.
-    found = [{r.doc_id: r.score for r in text_scores.score_texts(docs, F.col("doc_id") < 20, common_contexts=n).collect()}
+    found = [{r.doc_id: r.score for r in text_scores.score_texts(docs, F.col("doc_id") < 20, common_chances=n).collect()}
              for n in (1_000_000, 0)]
     assert found[0][0] > found[0][20] + 1
     assert all(abs(found[0][i] - found[1][i]) < 1e-4 for i in found[0])

@@ -56,6 +56,9 @@ def test_one_document_of_each_group_stays(texts):
     assert kept.columns == texts([]).columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 7]
     assert simhash.keep_one_per_group(texts([])).count() == 0
+    shared_id = [(1, "one text about the sea"), (1, "quite another text here"), (2, "one text about the sea")]
+    assert sorted(r.text for r in simhash.keep_one_per_group(texts(shared_id)).collect()) == [
+        "one text about the sea", "quite another text here"]
 
 
 def test_items_of_a_hot_bucket_all_meet(spark):

@@ -115,6 +115,7 @@ def test_top_products_equal_brute_force(spark, vector_rows, monkeypatch):
                   for rank, (i, score, _) in enumerate(_best(own, rows, 6), 1))
     found = top_products(_table(spark, vector_rows), F.col("vec_id") % 20 == 0, 6)
     assert sorted(map(tuple, found.collect())) == want
+    assert found.count() == len(want)
     assert top_products(_table(spark, []), F.lit(True)).count() == 0
 
 
@@ -144,6 +145,7 @@ def test_hard_negatives_equal_brute_force(spark, vector_rows, monkeypatch):
             want += [(own[0], positive, rank, i, high, score) for rank, (i, score, _) in enumerate(fitting[:4], 1)]
     found = mine_hard_negatives(_table(spark, vector_rows), F.col("vec_id") % 20 == 0, 3, 4)
     assert sorted(map(tuple, found.collect())) == sorted(want)
+    assert found.count() == len(want)
     assert mine_hard_negatives(_table(spark, []), F.lit(True)).count() == 0
 
 
