@@ -83,6 +83,23 @@ def test_notices_without_the_word_licence_are_named(texts):
         (1, 1, "all-rights-reserved"), (2, 0, "gpl-3.0"), (3, 0, "cc0-1.0"), (4, 0, "mit")}
 
 
+def test_related_licences_are_never_confirmed_as_each_other(texts):
+    wrapped = ('Permission is hereby granted, free of charge, to any person obtaining a copy\n'
+               'of this software and associated documentation files (the "Software"), to deal\n'
+               'in the Software without restriction, including without limitation the rights\n'
+               'to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n'
+               'copies of the Software.')
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} General "
+           "Public License as published by the Free Software Foundation; either version {} of the License.")
+    rows = [(1, gnu.format("library", "Lesser", "2.1"), "lgpl-2.1"), (2, gnu.format("program", "Affero", "3"), "agpl-3.0"),
+            (3, "Licensed under CC BY-ND 4.0.", "cc-by-nd-4.0"), (4, wrapped, "mit"),
+            (5, "Licensed under CC BY-NC-ND 4.0.", "cc-by-nc-nd-4.0"), (6, "Licensed under CC BY 4.0.", "cc-by-4.0"),
+            (7, "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 License.", None)]
+    prose = [(i, _sentence(ENGLISH, i)) for i in range(10, 200)]
+    found = licences.find_licences(texts([row[:2] for row in rows] + prose)).where("confirmed").collect()
+    assert {(r.doc_id, r.family) for r in found} == {(i, family) for i, _, family in rows if family}
+
+
 def test_chances_after_any_context_add_up_to_one():
     seen, _ = matching_model.context_keys([b"then the other\n", b"them\n", b"o\n"] * 3)
     learned, counts = np.unique(seen, return_counts=True)
