@@ -75,6 +75,15 @@ def test_licence_notices_are_named_and_confirmed(texts):
     assert all(any(w in t.lower() for w in told) for ts in licences.TEMPLATES.values() for t in ts)
 
 
+def test_telling_words_are_looked_for_in_a_text_lowered_once(texts, capsys):
+    rows = [(1, "FREE"), (2, "A significant step"), (3, "the wind"), (4, ""), (5, None), (6, "Ça va\nLICENSED")]
+    found = texts(rows).where(licences.has_telling_word(F.col("text")))
+    assert {r.doc_id for r in found.collect()} == {
+        i for i, text in rows if any(word in (text or "").lower() for word in licences.telling_words())} == {1, 2, 6}
+    found.explain()
+    assert capsys.readouterr().out.count("lower(") == 1
+
+
 def test_notices_without_the_word_licence_are_named(texts):
     rows = [(1, "Some prose.\nAll rights reserved.\nMore prose."), (2, "GPLv3"), (3, "CC0"),
             (4, 'THE SOFTWARE IS PROVIDED "AS IS"'), *((i, _sentence(ENGLISH, i)) for i in range(10, 200))]
